@@ -61,7 +61,7 @@ def local_weekday_hour(micros: str | Column, utc_offset_hours: int) -> tuple[Col
 
 def yyyymmdd_to_date(text: str | Column) -> Column:
     """``yyyyMMdd`` text as a date; null when it is not a real calendar date."""
-    return F.try_to_date(_col(text), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(text), "yyyyMMdd")
 
 
 def month_bounds(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
