@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clickfold.operators import audience, audits, funnel, graphs, journeys, products, revenue, search, sessions, usage
-from clickfold.plans import tables, views
+from clickfold.plans import ingest, tables, views
+from clickfold.streaming import intraday
 
 DASHBOARD_START = "20260901"
 DASHBOARD_END = "20261129"
@@ -273,3 +274,66 @@ def shared_session_components(spark: SparkSession, root: str) -> DataFrame:
 
 def page_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     return graphs.page_transition_rank(tables.events(spark, root))
+
+
+def _table(spark: SparkSession, root: str, name: str) -> str:
+    """A table location of this library, distinct per source folder."""
+    import hashlib
+
+    from clickfold.sources.storage import table_path
+
+    return table_path(spark, f"{name}-{hashlib.sha1(root.encode()).hexdigest()[:16]}")
+
+
+def session_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build the session table and write it, clustered by session key."""
+    table = sessions.session_table(tables.events(spark, root))
+    return ingest.write_keyed_table(table, _table(spark, root, "session_table"), ["user_pseudo_id", "session_id"])
+
+
+def transaction_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Build the transaction ledger and write it keyed by transaction id."""
+    ledger = sessions.transaction_ledger(tables.events(spark, root))
+    return ingest.write_keyed_table(ledger, _table(spark, root, "transaction_ledger"), ["transaction_id"])
+
+
+def daily_shard_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.daily_shard_ingest(
+        spark,
+        f"{root.rstrip('/')}/web_events.parquet",
+        _table(spark, root, "web_events"),
+        _table(spark, root, "web_events_quarantine"),
+    )
+
+
+def intraday_daily_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.intraday_daily_reconcile(
+        spark,
+        f"{root.rstrip('/')}/web_events.parquet",
+        f"{root.rstrip('/')}/web_events_intraday.parquet",
+        _table(spark, root, "web_events_merged"),
+    )
+
+
+def job_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.job_log_ingest(spark, f"{root.rstrip('/')}/query_jobs.parquet", _table(spark, root, "query_jobs"))
+
+
+def intraday_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.intraday_stream_ingest(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def realtime_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.realtime_active_users(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def streaming_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.streaming_funnel_counts(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def streaming_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.streaming_hourly_revenue(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def gap_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.gap_sessions(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
