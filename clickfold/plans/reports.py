@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfold.operators import audience, audits, funnel, graphs, journeys, products, revenue, search, sessions, usage
+from clickfold.operators import audience, audits, funnel, graphs, journeys, models, products, revenue, search, sessions, usage
 from clickfold.plans import ingest, tables, views
 from clickfold.streaming import intraday
 
@@ -337,3 +337,31 @@ def streaming_hourly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     return intraday.gap_sessions(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def purchase_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.purchase_propensity_model(tables.events(spark, root))
+
+
+def session_behaviour_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return models.session_behaviour_clusters(tables.events(spark, root))
+
+
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.item_recommendations(tables.events(spark, root))
+
+
+def daily_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.daily_revenue_forecast(tables.events(spark, root))
+
+
+def client_churn_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.client_churn_model(tables.events(spark, root))
+
+
+def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return models.markov_channel_attribution(tables.events(spark, root))
+
+
+def sampled_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return models.sampled_session_funnel(tables.events(spark, root))
