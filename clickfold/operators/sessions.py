@@ -30,11 +30,11 @@ from clickfold.operators.common import (
 )
 from clickfold.sources.events import trailing_days
 
-SECONDS = F.lit(1_000_000.0)
+MICROS_PER_SECOND = 1_000_000.0
 
 
 def _duration_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("double") / SECONDS
+    return (end - start).cast("double") / F.lit(MICROS_PER_SECOND)
 
 
 def session_revenue(events: DataFrame) -> DataFrame:
@@ -308,7 +308,7 @@ def average_session_duration(events: DataFrame, as_of, days: int = 90) -> DataFr
     base = with_session_id(trailing_days(events, as_of, days)).filter(F.col("session_id").isNotNull())
     per = base.groupBy(*SESSION_KEY).agg((F.max("event_timestamp") - F.min("event_timestamp")).alias("d"))
     return per.agg(
-        (F.sum(F.col("d").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / SECONDS).alias(
+        (F.sum(F.col("d").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / F.lit(MICROS_PER_SECOND)).alias(
             "average_session_duration_seconds"
         )
     )
