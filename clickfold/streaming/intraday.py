@@ -110,6 +110,8 @@ def run_to_table(
 def intraday_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
     """The live event table: every distinct intraday row once, suffix kept as ``intraday_yyyyMMdd``."""
     live, _ = run_to_table(spark, source, "intraday_live")
+    if not _exists(spark, live):
+        return spark.createDataFrame([], EVENT_SCHEMA)
     return read_live(spark, live)
 
 
