@@ -127,9 +127,13 @@ def approx_top_items(events: DataFrame, support: float = 0.0075) -> DataFrame:
 
     The catalogue is small and does not grow with traffic, so a map-side
     combined count per name is a single cheap pass and its estimate is exact
-    (which satisfies any additive error bound). The total comes from the
-    same aggregate as a scalar subquery.
+    (which satisfies any additive error bound). The total is a one-row
+    aggregate of the same counts, joined back without leaving Spark.
     """
     counts = item_counts(events, "view_item", "est_views")
-    total = counts.agg(F.sum("est_views")).scalar()
-    return counts.filter(F.col("est_views") > total * F.lit(support))
+    total = counts.agg(F.sum("est_views").alias("total"))
+    return (
+        counts.crossJoin(F.broadcast(total))
+        .filter(F.col("est_views") > F.col("total") * F.lit(support))
+        .select("item_name", "est_views")
+    )
