@@ -9,23 +9,24 @@ restart resumes from the stream's checkpoint without losing or repeating
 rows. No watermark is used, so a row counts however late it arrives.
 
 Live reports (active clients per five minutes, funnel reach, hourly revenue,
-inactivity sessions) are recomputed from the live table after each
-micro-batch and written over their previous result. The intraday export only
-ever holds the last few days (older days move to the daily shards), so that
-recomputation is bounded by a few days of traffic, not by the history.
+inactivity sessions) keep a state table keyed by what they group on
+(window, day and device, transaction, client). After each micro-batch only
+the keys the new rows touch are recomputed, from the live table's rows of
+those keys, and merged into the state; late rows simply touch old keys.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.operators.common import PURCHASE_EVENTS, SESSION_KEY, named, with_session_id
 from clickfold.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, INTRADAY_PREFIX
-from clickfold.sources.storage import shared_dir
+from clickfold.sources.storage import cut_lineage, shared_dir
 
 FIVE_MINUTES = 300 * 1_000_000
 HOUR = 3_600 * 1_000_000
@@ -63,34 +64,72 @@ def read_live(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).parquet(table)
 
 
-def append_new_rows(batch: DataFrame, table: str) -> None:
-    """Append the batch's rows that the live table does not hold yet, each once."""
+def append_new_rows(batch: DataFrame, table: str) -> DataFrame:
+    """Append the batch's rows that the live table does not hold yet, each once; return them.
+
+    The new rows are checkpointed before the append, because once written
+    they would no longer count as new.
+    """
     spark = batch.sparkSession
     rows = batch.select(*EVENT_COLUMNS).distinct()
     if _exists(spark, table):
         suffixes = [r[0] for r in rows.select("table_suffix").distinct().collect()]
         present = read_live(spark, table).filter(F.col("table_suffix").isin(suffixes))
         rows = rows.subtract(present)
-    rows.write.mode("append").partitionBy("table_suffix").parquet(table)
+    fresh = cut_lineage(rows)
+    fresh.write.mode("append").partitionBy("table_suffix").parquet(table)
+    return fresh
+
+
+@dataclass(frozen=True)
+class LiveReport:
+    """A report kept up to date by recomputing only the keys new rows touch.
+
+    ``keyed`` adds the key columns to event rows (and may drop rows that
+    carry no key); ``compute`` turns keyed rows into state rows carrying the
+    same key columns; ``present`` turns the whole state into the report.
+    """
+
+    keyed: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    compute: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda state: state
+
+
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
-def run_to_table(
-    spark: SparkSession,
-    source: str,
-    name: str,
-    report: Callable[[DataFrame], DataFrame] | None = None,
-) -> tuple[str, str | None]:
-    """Process every intraday file available now, keeping the live table and, if given, one report.
+def refresh(report: LiveReport, fresh: DataFrame, live: DataFrame, state_path: str) -> None:
+    """Recompute the state rows of the keys that ``fresh`` touches and merge them into the state.
 
-    Returns the live table's path and the report's path.
+    The touched keys' rows are found in the live table with a semi-join, so
+    work per micro-batch follows the touched keys, not the whole table.
+    """
+    spark = fresh.sparkSession
+    touched = report.keyed(fresh).select(*report.keys).distinct()
+    keyed_live = report.keyed(live)
+    affected = keyed_live.join(touched, _same_keys(keyed_live, touched, report.keys), "left_semi")
+    recomputed = report.compute(affected)
+    if _exists(spark, state_path):
+        old = spark.read.parquet(state_path)
+        kept = old.join(touched, _same_keys(old, touched, report.keys), "left_anti")
+        recomputed = kept.unionByName(recomputed)
+    cut_lineage(recomputed).write.mode("overwrite").parquet(state_path)
+
+
+def run_to_table(spark: SparkSession, source: str, name: str, report: LiveReport | None = None) -> tuple[str, str | None]:
+    """Process every intraday file available now, keeping the live table and, if given, one report's state.
+
+    Returns the live table's path and the state's path.
     """
     home = stream_home(spark, source, name)
-    live, result = f"{home}/live", f"{home}/result"
+    live, state = f"{home}/live", f"{home}/state"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch, live)
+        fresh = append_new_rows(batch, live)
         if report is not None:
-            report(read_live(batch.sparkSession, live)).write.mode("overwrite").parquet(result)
+            refresh(report, fresh, read_live(batch.sparkSession, live), state)
 
     query = (
         read_stream(spark, source)
@@ -100,11 +139,7 @@ def run_to_table(
         .start()
     )
     query.awaitTermination()
-    if report is not None and not _exists(spark, result):
-        report(read_live(spark, live) if _exists(spark, live) else spark.createDataFrame([], EVENT_SCHEMA)).write.mode(
-            "overwrite"
-        ).parquet(result)
-    return live, (result if report is not None else None)
+    return live, (state if report is not None else None)
 
 
 def intraday_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
@@ -139,20 +174,6 @@ def funnel_reach_per_day_device(rows: DataFrame) -> DataFrame:
     )
 
 
-def revenue_per_hour(rows: DataFrame) -> DataFrame:
-    """Transactions and revenue per UTC hour of each transaction's earliest row."""
-    txns = (
-        rows.filter(named(*PURCHASE_EVENTS) & F.col("ecommerce.transaction_id").isNotNull())
-        .groupBy("ecommerce.transaction_id")
-        .agg(F.min("event_timestamp").alias("t"), F.max("ecommerce.purchase_revenue_in_usd").alias("r"))
-    )
-    hour = F.timestamp_micros(F.col("t") - F.pmod(F.col("t"), F.lit(HOUR)))
-    return txns.groupBy(hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(F.sum(F.col("r").cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue_usd"),
-    )
-
-
 def inactivity_sessions(rows: DataFrame, gap_micros: int = INACTIVITY, bucket_micros: int = HOUR) -> DataFrame:
     """Sessions per client that end after more than ``gap_micros`` without events.
 
@@ -202,22 +223,66 @@ def inactivity_sessions(rows: DataFrame, gap_micros: int = INACTIVITY, bucket_mi
     )
 
 
-def live_report(spark: SparkSession, source: str, name: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    _, result = run_to_table(spark, source, name, report)
-    return spark.read.parquet(result)
+def live_report(spark: SparkSession, source: str, name: str, report: LiveReport) -> DataFrame:
+    _, state = run_to_table(spark, source, name, report)
+    if not _exists(spark, state):
+        empty = spark.createDataFrame([], EVENT_SCHEMA)
+        return report.present(report.compute(report.keyed(empty)))
+    return report.present(spark.read.parquet(state))
+
+
+def _window_key(rows: DataFrame) -> DataFrame:
+    start = F.col("event_timestamp") - F.pmod(F.col("event_timestamp"), F.lit(FIVE_MINUTES))
+    return rows.withColumn("window_start", F.timestamp_micros(start))
+
+
+def _day_device_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.regexp_extract("table_suffix", rf"^{INTRADAY_PREFIX}([0-9]{{8}})$", 1)).withColumn(
+        "device_category", F.col("device.category")
+    )
+
+
+def _transaction_key(rows: DataFrame) -> DataFrame:
+    return rows.filter(named(*PURCHASE_EVENTS) & F.col("ecommerce.transaction_id").isNotNull()).withColumn(
+        "transaction_id", F.col("ecommerce.transaction_id")
+    )
+
+
+def _transactions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("transaction_id").agg(
+        F.min("event_timestamp").alias("t"), F.max("ecommerce.purchase_revenue_in_usd").alias("r")
+    )
+
+
+def _hourly(state: DataFrame) -> DataFrame:
+    hour = F.timestamp_micros(F.col("t") - F.pmod(F.col("t"), F.lit(HOUR)))
+    return state.groupBy(hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum(F.col("r").cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue_usd"),
+    )
+
+
+ACTIVE_USERS = LiveReport(_window_key, ("window_start",), active_users_per_window)
+FUNNEL_REACH = LiveReport(_day_device_key, ("day", "device_category"), funnel_reach_per_day_device)
+HOURLY_REVENUE = LiveReport(_transaction_key, ("transaction_id",), _transactions, _hourly)
+GAP_SESSIONS = LiveReport(lambda rows: rows, ("user_pseudo_id",), inactivity_sessions)
 
 
 def realtime_active_users(spark: SparkSession, source: str) -> DataFrame:
-    return live_report(spark, source, "realtime_active_users", active_users_per_window)
+    """Rows, clients and new clients per five-minute window, updated per touched window."""
+    return live_report(spark, source, "realtime_active_users", ACTIVE_USERS)
 
 
 def streaming_funnel_counts(spark: SparkSession, source: str) -> DataFrame:
-    return live_report(spark, source, "streaming_funnel_counts", funnel_reach_per_day_device)
+    """Funnel reach per day and device, updated per touched (day, device)."""
+    return live_report(spark, source, "streaming_funnel_counts", FUNNEL_REACH)
 
 
 def streaming_hourly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    return live_report(spark, source, "streaming_hourly_revenue", revenue_per_hour)
+    """Transactions and revenue per hour; state is one row per transaction, updated per touched id."""
+    return live_report(spark, source, "streaming_hourly_revenue", HOURLY_REVENUE)
 
 
 def gap_sessions(spark: SparkSession, source: str) -> DataFrame:
-    return live_report(spark, source, "gap_sessions", inactivity_sessions)
+    """Inactivity sessions, recomputed for the clients each micro-batch touches."""
+    return live_report(spark, source, "gap_sessions", GAP_SESSIONS)

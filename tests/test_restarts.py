@@ -75,3 +75,24 @@ def test_job_upsert_replaces_changed_jobs(spark, data_dir, tmp_path):
     ids = [r.job_id for r in some.collect()]
     changed = out.filter(F.col("job_id").isin(ids)).collect()
     assert all(r.total_bytes_processed == 123 and r.state == "DONE" for r in changed)
+
+
+def test_live_reports_after_several_batches_equal_a_full_recompute(spark, data_dir, tmp_path):
+    rows = spark.read.schema(EVENT_SCHEMA).parquet(str(data_dir / "sf0.01" / "web_events_intraday.parquet"))
+    parts = rows.randomSplit([0.4, 0.3, 0.3], seed=9)
+    folder = tmp_path / "intraday"
+    folder.mkdir()
+    for n, part in enumerate(parts):
+        staging = tmp_path / f"staging-{n}"
+        part.coalesce(1).write.parquet(str(staging))
+        for f in staging.glob("part-*.parquet"):
+            shutil.copy(f, folder / f"batch-{n}.parquet")
+        # Each delivery is processed by its own restart of the stream.
+        for report in (intraday.realtime_active_users, intraday.streaming_funnel_counts, intraday.streaming_hourly_revenue, intraday.gap_sessions):
+            report(spark, str(folder))
+    everything = rows.distinct()
+    assert _multiset(intraday.realtime_active_users(spark, str(folder))) == _multiset(intraday.active_users_per_window(everything))
+    assert _multiset(intraday.streaming_funnel_counts(spark, str(folder))) == _multiset(intraday.funnel_reach_per_day_device(everything))
+    assert _multiset(intraday.gap_sessions(spark, str(folder))) == _multiset(intraday.inactivity_sessions(everything))
+    hourly = intraday._hourly(intraday._transactions(intraday._transaction_key(everything)))
+    assert _multiset(intraday.streaming_hourly_revenue(spark, str(folder))) == _multiset(hourly)
