@@ -39,10 +39,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+STATE_LAYOUT = 2  # bump when the live table or state tables change shape
+
+
 def stream_home(spark: SparkSession, source: str, name: str) -> str:
-    """Folder for one stream's table and checkpoint; distinct sources never share state."""
+    """Folder for one stream's table, state and checkpoint; distinct sources never share state."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/clickfold/streams/{name}-{tag}"
+    return f"{shared_dir(spark)}/clickfold/streams/v{STATE_LAYOUT}/{name}-{tag}"
 
 
 def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -> DataFrame:
@@ -139,6 +142,10 @@ def run_to_table(spark: SparkSession, source: str, name: str, report: LiveReport
         .start()
     )
     query.awaitTermination()
+    if report is not None and _exists(spark, live) and not _exists(spark, state):
+        # A report added after its stream had already run starts from the whole live table.
+        everything = read_live(spark, live)
+        refresh(report, everything, everything, state)
     return live, (state if report is not None else None)
 
 
