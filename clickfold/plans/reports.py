@@ -365,3 +365,7 @@ def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     return models.sampled_session_funnel(tables.events(spark, root))
+
+
+def churn_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_holdout_accuracy(tables.events(spark, root))
