@@ -38,3 +38,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return a DataFrame reading it."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def save_scratch(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh shared folder; return a DataFrame reading it, and the folder.
+
+    Unlike a checkpoint this runs the plan a single time, which matters when it holds Python
+    stages. Pass the folder to ``remove_scratch`` once nothing reads the table any more.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``save_scratch`` made in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
