@@ -10,6 +10,7 @@ that table by position. The result is exactly that of encoding the whole text.
 from __future__ import annotations
 
 import functools
+import itertools
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,10 @@ def marked_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     space = np.flatnonzero(data == 0x20)
     # The mark itself can stand in a text, where it counts as a space.
     after_mark = (data[space - 3] == 0xE2) & (data[space - 2] == 0x96) & (data[space - 1] == 0x81)
-    cuts = np.union1d(space[(data[space - 1] != 0x20) & ~after_mark], bounds)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[space[(data[space - 1] != 0x20) & ~after_mark]] = True
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), filled.buffers()[2])
     return np.searchsorted(cuts, bounds), words
 
@@ -59,9 +63,9 @@ def _encoded(batches, model_path: str, end_id: int):
         starts, words = marked_words(part.column("text"))
         table = words.dictionary_encode()
         # The library adds the first mark itself, except to an empty text: a single space at a text's end.
-        ids = model.encode([word[1:] for word in table.dictionary.to_pylist()], num_threads=1)
+        ids = model.encode([word[1:] for word in table.dictionary.to_numpy(zero_copy_only=False)], num_threads=1)
         ids = [word or [model.piece_to_id(MARK)] for word in ids]
-        values = np.fromiter((i for word in ids for i in word), np.int32)
+        values = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         yield _joined(part, starts, table.indices.to_numpy(), values, sizes, end_id)
 
@@ -93,7 +97,8 @@ def _decoded(batches, model_path: str):
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            texts = pa.array(model.decode(part.column("ids").to_pylist(), num_threads=1), pa.string())
+            ids, offsets = part.column("ids").values.to_numpy(), part.column("ids").offsets.to_numpy()
+            texts = pa.array([model.decode(ids[a:b].tolist()) for a, b in itertools.pairwise(offsets)], pa.string())
             yield part.append_column("text", texts)
 
 
