@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.words import flat_words, inside_one_text, numbered_words, scramble, text_slices, window_hashes, word_hashes
+from clickfold.llm.words import equal_windows, flat_words, inside_one_text, numbered_words, scramble, text_slices, window_hashes, word_hashes
 
 WINDOW = 13
 MINIMISER = 3
@@ -130,22 +130,6 @@ def _ranges(docs, starts, stops, checks) -> pa.Table:
     return pa.table([pa.array(ids, pa.int64()), *arrays], names=["doc_id", "starts", "stops", "checks"])
 
 
-def equal_windows(hashes: np.ndarray, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Number the windows that begin at ``at`` so that equal numbers mean equal words."""
-    order = np.argsort(hashes[at], kind="stable")
-    sorted_at = at[order]
-    new = np.concatenate([[True], hashes[sorted_at][1:] != hashes[sorted_at][:-1]])
-    same = np.flatnonzero(~new)
-    for i in range(WINDOW):
-        if (codes[sorted_at[same] + i] != codes[sorted_at[same - 1] + i]).any():
-            # Different words with one hash: sort the words themselves.
-            words = np.stack([codes[at + j] for j in range(WINDOW)], axis=1)
-            return np.unique(words, axis=0, return_inverse=True)[1].reshape(-1)
-    numbers = np.empty(len(at), np.int64)
-    numbers[order] = np.cumsum(new) - 1
-    return numbers
-
-
 def _repeats_of_bucket(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     if rows[0]["lines"] is None:
@@ -160,7 +144,7 @@ def _repeats_of_bucket(table: pa.Table) -> pa.Table:
     words = numbered_words(lines)
     hashes = word_hashes(words.vocabulary)[words.codes]
     at = np.flatnonzero(inside_one_text(words.starts, WINDOW))
-    numbers = equal_windows(window_hashes(hashes, WINDOW), words.codes, at)
+    numbers = equal_windows(hashes, words.codes, at, WINDOW)
     line = np.repeat(np.arange(len(sizes)), np.diff(words.starts))[at]
     least = np.full(numbers.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, numbers, docs[line])
@@ -181,11 +165,10 @@ def _kept_words(batches):
         words = numbered_words(part.column("text"))
         total = int(words.starts[-1])
         change = np.zeros(total + 1, np.int64)
-        lists = [part.column(c) for c in ("starts", "stops", "checks")]
-        if len(values := [pc.list_flatten(pc.list_flatten(x)).to_numpy() for x in lists][0]):
-            starts, stops, checks = (pc.list_flatten(pc.list_flatten(x)).to_numpy() for x in lists)
-            inner = pc.list_parent_indices(lists[0]).to_numpy()
-            owner = inner[pc.list_parent_indices(pc.list_flatten(lists[0])).to_numpy()]
+        nested = [pc.list_flatten(part.column(c)) for c in ("starts", "stops", "checks")]
+        if len(nested[0]):
+            starts, stops, checks = (pc.list_flatten(x).to_numpy() for x in nested)
+            owner = pc.list_parent_indices(part.column("starts")).to_numpy()[pc.list_parent_indices(nested[0]).to_numpy()]
             size = np.diff(words.starts)[owner]
             fits = stops <= size
             starts, stops = (starts + words.starts[owner])[fits], (stops + words.starts[owner])[fits]

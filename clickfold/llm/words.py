@@ -94,3 +94,24 @@ def inside_one_text(starts: np.ndarray, length: int) -> np.ndarray:
     count = max(0, int(starts[-1]) - length + 1)
     left = np.repeat(starts[1:], np.diff(starts))[:count]
     return np.arange(count) + length <= left
+
+
+def equal_windows(hashes: np.ndarray, codes: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Number the windows of ``length`` words that begin at ``at`` so that equal numbers mean equal words.
+
+    ``hashes`` and ``codes`` describe the words. Windows are sorted by hash;
+    should different words share one, they are sorted by the words themselves.
+    """
+    if not len(at):
+        return np.zeros(0, np.int64)
+    keys = window_hashes(hashes, length)[at]
+    order = np.argsort(keys)
+    sorted_at = at[order]
+    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
+    same = np.flatnonzero(~new)
+    if any((codes[sorted_at[same] + i] != codes[sorted_at[same - 1] + i]).any() for i in range(length)):
+        words = np.stack([codes[at + i] for i in range(length)], axis=1)
+        return np.unique(words, axis=0, return_inverse=True)[1].reshape(-1)
+    numbers = np.empty(len(at), np.int64)
+    numbers[order] = np.cumsum(new) - 1
+    return numbers
