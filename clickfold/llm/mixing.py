@@ -46,6 +46,11 @@ def number_of_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
+def row_key() -> Column:
+    """Tells documents apart that share a ``doc_id``."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def source_targets(sources: DataFrame, share: float, repeats: float) -> DataFrame:
     """Add ``target``: the source's part by ``weight`` of ``share`` times all words, at most ``repeats`` times its size.
 
@@ -106,7 +111,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], share: float =
     size 0 and are in no block. Rows that share a ``doc_id`` are mixed as
     separate documents. Other columns are ignored.
     """
-    sized = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), number_of_words(F.col("text")).alias("size"))
+    sized = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), row_key().alias("row_key"), number_of_words(F.col("text")).alias("size"))
     sized, _ = save_scratch(sized, "sizes")
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("source_no", F.row_number().over(by_name))
@@ -140,3 +145,19 @@ def words_taken(mix: Mix) -> DataFrame:
     taken = used.groupBy("source_no", "begin", *columns).agg(F.sum(F.col("overlap") * F.coalesce("uses", F.lit(0))).alias("taken"))
     nothing = mix.documents.filter("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"))
     return taken.select(*columns, "taken").unionByName(nothing)
+
+
+def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
+    """``documents`` as the mix uses them: left out, once or repeated, with all their columns.
+
+    Whole documents are taken as often as the block that holds their middle
+    word. Rows equal in id, source and text are used equally often, and
+    documents without words once.
+    """
+    uses = mix.schedule.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
+    middle = F.expr("((cast(begin + size div 2 + 1 as decimal(19,0)) * cast(blocks as decimal(19,0))) - 1) div source_size")
+    placed = mix.documents.filter("size > 0").withColumn("block", middle).join(uses, ["source_no", "block"])
+    wordless = mix.documents.filter("size = 0").select("doc_id", "row_key", F.lit(1).cast("bigint").alias("uses"))
+    copies = placed.select("doc_id", "row_key", "uses").unionByName(wordless).groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.max("uses").alias("_uses"))
+    used = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")))
+    return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(*documents.columns)

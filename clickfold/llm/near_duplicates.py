@@ -181,3 +181,13 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     found = sketches.select("doc_id", "n_shingles", "digest").join(by_class, "digest", "left")
     component = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("component"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one document left of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Rows that repeat a ``doc_id`` and its text are left once. Rows without a ``doc_id`` all stay.
+    """
+    kept = near_duplicates(documents, length, percent).filter("kept and doc_id is not null").select("doc_id").distinct()
+    named = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return named.select(*documents.columns).unionByName(documents.filter("doc_id is null"))

@@ -26,7 +26,20 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.llm.words import equal_windows, flat_words, inside_one_text, numbered_words, scramble, text_slices, window_hashes, word_hashes
+from clickfold.llm.words import (
+    equal_windows,
+    flat_words,
+    inside_one_text,
+    numbered_words,
+    pack_numbers,
+    scramble,
+    string_bytes,
+    strings_of,
+    text_slices,
+    unpack_numbers,
+    window_hashes,
+    word_hashes,
+)
 
 WINDOW = 13
 MINIMISER = 3
@@ -35,14 +48,6 @@ BUCKET_BYTES = 4_000_000
 PACKED = "bucket bigint, lines binary, sizes binary, docs binary, positions binary, stops binary, checks binary"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
-
-
-def _unpack(blob: bytes, dtype) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(blob), dtype)
-
-
 def _rows(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers start, start + 1, ... of each range, one range after the other."""
     ends = np.cumsum(lengths)
@@ -91,22 +96,20 @@ def _packed_runs(batches, buckets: int):
         positions = begin - starts[owner]
         if repeat.any():
             sums = _check_sums(hashes, begin[repeat], begin[repeat] + lengths[repeat])
-            found = _pack(docs[repeat]), _pack(positions[repeat]), _pack(positions[repeat] + lengths[repeat]), _pack(sums)
+            found = pack_numbers(docs[repeat]), pack_numbers(positions[repeat]), pack_numbers(positions[repeat] + lengths[repeat]), pack_numbers(sums)
             yield _record([(buckets + int(docs[0]) % buckets, None, None, *found)])
         keep = np.flatnonzero(~repeat)
-        lines, sizes = lines.take(pa.array(keep)), None
-        sizes = pc.binary_length(lines).to_numpy().astype(np.int32)
-        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        data = lines.buffers()[2]
+        ends, data = string_bytes(lines.take(pa.array(keep)))
+        sizes = np.diff(ends).astype(np.int32)
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket[keep]) != 0, [True]]))
         yield _record(
             [
                 (
                     int(bucket[keep[a]]),
                     zstandard.compress(data[int(ends[a]) : int(ends[b])], 3),
-                    _pack(sizes[a:b]),
-                    _pack(np.diff(docs[keep[a:b]], prepend=0)),
-                    _pack(positions[keep[a:b]].astype(np.int32)),
+                    pack_numbers(sizes[a:b]),
+                    pack_numbers(np.diff(docs[keep[a:b]], prepend=0)),
+                    pack_numbers(positions[keep[a:b]].astype(np.int32)),
                     None,
                     None,
                 )
@@ -133,15 +136,13 @@ def _ranges(docs, starts, stops, checks) -> pa.Table:
 def _repeats_of_bucket(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     if rows[0]["lines"] is None:
-        parts = [[_unpack(r[c], t) for r in rows] for c, t in (("docs", np.int64), ("positions", np.int64), ("stops", np.int64), ("checks", np.uint32))]
+        parts = [[unpack_numbers(r[c], t) for r in rows] for c, t in (("docs", np.int64), ("positions", np.int64), ("stops", np.int64), ("checks", np.uint32))]
         return _ranges(*(np.concatenate(p) for p in parts))
-    sizes = np.concatenate([_unpack(r["sizes"], np.int32) for r in rows])
-    docs = np.concatenate([np.cumsum(_unpack(r["docs"], np.int64)) for r in rows])
-    positions = np.concatenate([_unpack(r["positions"], np.int32) for r in rows]).astype(np.int64)
+    sizes = np.concatenate([unpack_numbers(r["sizes"], np.int32) for r in rows])
+    docs = np.concatenate([np.cumsum(unpack_numbers(r["docs"], np.int64)) for r in rows])
+    positions = np.concatenate([unpack_numbers(r["positions"], np.int32) for r in rows]).astype(np.int64)
     data = b"".join(zstandard.decompress(r["lines"]) for r in rows)
-    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    lines = pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
-    words = numbered_words(lines)
+    words = numbered_words(strings_of(sizes, data))
     hashes = word_hashes(words.vocabulary)[words.codes]
     at = np.flatnonzero(inside_one_text(words.starts, WINDOW))
     numbers = equal_windows(hashes, words.codes, at, WINDOW)

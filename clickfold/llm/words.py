@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 6_000_000
 
@@ -115,3 +116,25 @@ def equal_windows(hashes: np.ndarray, codes: np.ndarray, at: np.ndarray, length:
     numbers = np.empty(len(at), np.int64)
     numbers[order] = np.cumsum(new) - 1
     return numbers
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+
+
+def unpack_numbers(blob: bytes, dtype) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(blob), dtype)
+
+
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """Where each string starts, and the bytes of all of them."""
+    strings = strings.cast(pa.large_string())
+    offsets = np.frombuffer(strings.buffers()[1], np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    data = memoryview(strings.buffers()[2] or b"")
+    return offsets - offsets[0], data[int(offsets[0]) : int(offsets[-1])]
+
+
+def strings_of(sizes: np.ndarray, data: bytes) -> pa.Array:
+    """Strings of the given numbers of bytes, cut from ``data``."""
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(data))
