@@ -10,8 +10,10 @@ their full shingle sets.
 
 Equal sets are merged before anything is compared. In a band's bucket every
 member is first compared with the smallest one only, which joins a group of
-thousands of near copies with as many comparisons. Then only members of
-buckets that still hold different components are compared with each other.
+thousands of near copies with as many comparisons. Buckets that then still
+hold different components may hide links between members that are not close
+enough to the smallest one. Such members are compared with each other in blocks
+of bounded size, by their bits first, and a task returns only the links.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ ROWS = 8
 KEPT_BITS = 2
 #: Chance that a pair right at the threshold shares no band.
 MISSED = 1e-6
+#: Documents on each side of a comparison in one task.
+BLOCK = 400
 SKETCH = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, bits array<bigint>"
 
 
@@ -113,6 +117,13 @@ def estimated_similarity(left: Column, right: Column, hashes: int) -> Column:
     return (1 - different / hashes - chance) / (1 - chance)
 
 
+def least_estimate(percent: int, hashes: int) -> float:
+    """Five standard deviations below the threshold, for a pair that just reaches it."""
+    chance = 0.5**KEPT_BITS
+    equal = percent / 100 * (1 - chance) + chance
+    return percent / 100 - 5 * math.sqrt(equal * (1 - equal) / hashes) / (1 - chance)
+
+
 def _confirmed(batches, length: int, percent: int):
     for part in text_slices(text_slices(batches, "left_text"), "right_text"):
         pairs = zip(shingle_sets(part.column("left_text"), length), shingle_sets(part.column("right_text"), length))
@@ -131,6 +142,45 @@ def confirm(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
     return both.mapInArrow(functools.partial(_confirmed, length=length, percent=percent), "a bigint, b bigint")
 
 
+def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) -> pa.Table:
+    """Links between different components: across two blocks, or within one."""
+    ids, components, block = (table[c].to_numpy() for c in ("doc_id", "component", "block"))
+    bits = np.array(table["bits"].to_pylist(), np.int64).view(np.uint64).reshape(len(ids), KEPT_BITS, -1)
+    sets = shingle_sets(table["text"].combine_chunks(), length)
+    sizes = np.array([len(s) for s in sets])
+    most = hashes * (1 - 0.5**KEPT_BITS) * (1 - least_estimate(percent, hashes))
+    across = block.min() != block.max()
+    found = []
+    for i in range(len(ids)):
+        others = np.flatnonzero((components != components[i]) & (ids > ids[i]) & ((block != block[i]) | (not across)))
+        others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
+        different = np.bitwise_count(np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)).sum(axis=1)
+        for j in others[different <= most].tolist():
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                found.append((ids[i], ids[j]))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def links_in_families(unsettled: DataFrame, details: DataFrame, length: int, percent: int, hashes: int) -> DataFrame:
+    """Links between documents of different components that share a bucket.
+
+    ``unsettled`` has ``doc_id, hub, component``, ``details`` the text and
+    bits. Documents connected by shared buckets form a family, which is cut
+    into blocks; every two blocks of a family meet in one task.
+    """
+    families = connected_components(unsettled, "doc_id", "hub").toDF("doc_id", "family")
+    members, _ = save_scratch(unsettled.select("doc_id", "component").distinct().join(families, "doc_id"), "families")
+    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, "family").join(details, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+    keys = [F.col("family"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    compare = functools.partial(_links_of_blocks, length=length, percent=percent, hashes=hashes)
+    rows = met.select(*keys, "doc_id", "component", "block", "bits", "text")
+    return rows.groupBy("family", "low", "high").applyInArrow(lambda table: compare(table), "a bigint, b bigint")
+
+
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``length``-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -143,8 +193,7 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     """
     bands = band_count(percent)
     estimate = functools.partial(estimated_similarity, hashes=bands * ROWS)
-    # Five standard deviations of the estimate at the threshold.
-    margin = 5 * math.sqrt(0.25 / (bands * ROWS)) / (1 - 0.5**KEPT_BITS)
+    least = least_estimate(percent, bands * ROWS)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches, _ = save_scratch(texts.mapInArrow(functools.partial(_sketches, length=length, bands=bands), SKETCH), "sketches")
 
@@ -160,21 +209,17 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     def alike(pairs: DataFrame) -> DataFrame:
         left, right = bits.toDF("a", "left_bits"), bits.toDF("b", "right_bits")
         scored = pairs.join(left, "a").join(right, "b")
-        return scored.filter(estimate(F.col("left_bits"), F.col("right_bits")) >= percent / 100 - margin).select("a", "b")
+        return scored.filter(estimate(F.col("left_bits"), F.col("right_bits")) >= least).select("a", "b")
 
     to_hubs, _ = save_scratch(alike(shared.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()), "pairs")
     candidates, _ = save_scratch(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
     links, _ = save_scratch(confirm(to_hubs, candidates, length, percent), "links")
 
     joined = connected_components(links, "a", "b").toDF("doc_id", "component")
-    placed = shared.join(joined, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    placed = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    open_members, _ = save_scratch(placed.join(mixed.select("band"), "band", "left_semi").join(bits, "doc_id"), "open")
-    a, b = open_members.alias("x"), open_members.alias("y")
-    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-    near = estimate(F.col("x.bits"), F.col("y.bits")) >= percent / 100 - margin
-    rest = a.join(b, apart & near).select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(to_hubs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
-    all_links = links.unionByName(confirm(rest, candidates, length, percent))
+    unsettled, _ = save_scratch(placed.join(mixed.select("band"), "band", "left_semi").select("doc_id", "hub", "component").distinct(), "unsettled")
+    all_links = links.unionByName(links_in_families(unsettled, candidates.join(bits, "doc_id"), length, percent, bands * ROWS))
     components = connected_components(all_links, "a", "b").toDF("class_id", "component")
 
     by_class = first.join(components, "class_id", "left").select("digest", F.coalesce("component", "class_id").alias("component"))
