@@ -2,9 +2,9 @@
 
 Every window of ``WINDOW`` words of the corpus has to meet its equals, but
 sending each window on its own would multiply the corpus thirteenfold. A
-window's minimiser is the three-word run in it that ranks first; neighbouring
+window's minimiser is the two-word run in it that ranks first; neighbouring
 windows mostly share theirs, and travel to its bucket as one packed run of
-words (a super-k-mer, about three times the corpus before compression).
+words (a super-k-mer, two to three times the corpus before compression).
 Runs with many bytes rank first, so that frequent short words rarely name a bucket.
 Equal packed runs of one slice of the input travel once, for the smallest
 document that has them: the others are known to be repeats at once, so a
@@ -42,9 +42,9 @@ from clickfold.llm.words import (
 )
 
 WINDOW = 13
-MINIMISER = 3
+MINIMISER = 2
 #: Text per bucket, which bounds what one group of windows takes in memory.
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 3_000_000
 PACKED = "bucket bigint, lines binary, sizes binary, docs binary, positions binary, stops binary, checks binary"
 
 
@@ -61,7 +61,7 @@ def _check_sums(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np
 
 
 def minimiser_ranks(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each window of the flat array, the smallest rank among its three-word runs."""
+    """For each window of the flat array, the smallest rank among its two-word runs."""
     grams = window_hashes(hashes, MINIMISER)
     size = sum(lengths[i : len(lengths) - MINIMISER + 1 + i] for i in range(MINIMISER))
     rank = (grams >> np.uint64(3)) | ((7 - np.minimum(size // 8, 7)).astype(np.uint64) << np.uint64(61))
@@ -70,7 +70,7 @@ def minimiser_ranks(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _packed_runs(batches, buckets: int):
-    for part in text_slices(batches):
+    for part in text_slices(batches, size=4_000_000):
         starts, flat = flat_words(part.column("text"))
         if len(flat) < WINDOW:
             continue
