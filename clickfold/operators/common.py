@@ -71,6 +71,18 @@ def transaction_revenue(events: DataFrame) -> DataFrame:
     )
 
 
+def rounded_ratio(numerator: Column, denominator: Column, factor: int = 1) -> Column:
+    """``factor * numerator / denominator`` of whole numbers, rounded once, half away from zero, to 2 decimals.
+
+    Hundredths are counted in whole numbers, so no inexact quotient is ever rounded. Null when the denominator is 0 or null.
+    """
+    whole = "decimal(38,0)"
+    twice = (F.when(denominator != 0, denominator) * 2).cast(whole)
+    above = (F.abs(numerator).cast(whole) * (200 * factor) + denominator.cast(whole)).cast(whole)
+    hundredths = (above - above % twice) / twice
+    return F.signum(numerator.cast("double")) * hundredths.cast("double") / F.lit(100.0)
+
+
 def try_ratio(numerator: Column, denominator: Column) -> Column:
     """Floating ratio, null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickfold.operators.common import FUNNEL_EVENTS, flag, named, try_ratio, with_session_id
+from clickfold.operators.common import FUNNEL_EVENTS, flag, named, rounded_ratio, try_ratio, with_session_id
 from clickfold.sources.events import between_days
 
 SUMMARY_FLAGS = (
@@ -109,13 +109,14 @@ def funnel_dropoff_report(funnel: DataFrame) -> DataFrame:
 
 def funnel_percent_report(funnel: DataFrame) -> DataFrame:
     """Funnel rates as percentages rounded half away from zero to 2 places, in funnel order."""
+    reached, completed = F.col("sessions_at_step"), F.col("sessions_completed_step")
     return funnel.select(
         "device_category",
         "step",
         "sessions_at_step",
         "sessions_completed_step",
-        F.round(F.col("step_conversion_rate") * F.lit(100), 2).alias("conversion_rate_percent"),
-        F.round(F.col("step_dropoff_rate") * F.lit(100), 2).alias("dropoff_rate_percent"),
+        rounded_ratio(completed, reached, 100).alias("conversion_rate_percent"),
+        rounded_ratio(reached - completed, reached, 100).alias("dropoff_rate_percent"),
     ).orderBy(F.col("device_category").asc_nulls_first(), step_position(F.col("step")))
 
 

@@ -13,38 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.operators.common import identified_sessions
+from clickfold.operators.components import connected_components
 from clickfold.operators.journeys import HOUR_MICROS, page_moves
 from clickfold.functions.params import param
 from clickfold.sources.storage import cut_lineage
 
 
-def shared_session_components(events: DataFrame, max_iterations: int = 200) -> DataFrame:
+def shared_session_components(events: DataFrame) -> DataFrame:
     """Connected components of clients linked by a common session id.
 
-    Label propagation on the bipartite client-id graph: every client starts
-    with its own id as label; an id takes the smallest label of its clients,
-    and a client the smallest label of its ids, until no label changes. The
-    final label is the smallest client id of the component.
+    Every client of a session id is linked to the smallest one, so an id
+    that thousands of clients share adds no more edges than clients. A
+    component is named after its smallest client id.
     """
-    pairs = identified_sessions(events).select(F.col("user_pseudo_id").alias("u"), F.col("session_id").alias("s")).distinct()
-    pairs = cut_lineage(pairs)
+    pairs = cut_lineage(identified_sessions(events).select(F.col("user_pseudo_id").alias("u"), F.col("session_id").alias("s")).distinct())
     users = events.filter(F.col("user_pseudo_id").isNotNull()).select(F.col("user_pseudo_id").alias("u")).distinct()
-    labels = cut_lineage(users.select("u", F.col("u").alias("label")))
-    for _ in range(max_iterations):
-        by_session = pairs.join(labels, "u").groupBy("s").agg(F.min("label").alias("label"))
-        offered = pairs.join(by_session, "s").groupBy("u").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "u", "left").select(
-            "u",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        labels = updated.select("u", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+    links = pairs.join(pairs.groupBy("s").agg(F.min("u").alias("first")), "s")
+    components = connected_components(links, "u", "first").toDF("u", "component")
+    labels = cut_lineage(users.join(components, "u", "left").select("u", F.coalesce("component", "u").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     ids = pairs.groupBy("u").agg(F.count(F.lit(1)).alias("session_ids"))
     return (

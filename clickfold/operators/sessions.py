@@ -10,6 +10,8 @@ windows, so no task ever has to hold one session's rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -184,12 +186,14 @@ def session_facts(events: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_sessions(events: DataFrame) -> DataFrame:
-    """Sessions and purchase rate of first-visit, returning and unknown sessions per device."""
+    """Sessions and purchase rate of first-visit, returning and unknown sessions per device.
+
+    A visit number below 1 says nothing about the visitor, so such sessions are unknown too.
+    """
     number = F.col("session_number")
-    visitor = F.when(number == 1, "new").when(number > 1, "returning").when(number.isNull(), "unknown")
+    visitor = F.when(number == 1, "new").when(number > 1, "returning").otherwise("unknown")
     return (
         session_facts(events)
-        .filter(visitor.isNotNull())
         .groupBy("device_category", visitor.alias("visitor_type"))
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("purchase").cast("bigint").alias("purchasing_sessions"))
         .withColumn("purchase_rate", try_ratio(F.col("purchasing_sessions"), F.col("sessions")))
@@ -299,13 +303,13 @@ def bounce_rate(events: DataFrame) -> DataFrame:
     )
 
 
-def average_session_duration(events: DataFrame, as_of, days: int = 90) -> DataFrame:
+def average_session_duration(events: DataFrame, as_of: dt.date | None = None, days: int = 90) -> DataFrame:
     """Mean of (last - first) event time over (client, session id) groups of the trailing range.
 
     A null client forms its own group per id. Durations are summed as whole
     microseconds in a decimal, so the mean does not depend on summation order.
     """
-    base = with_session_id(trailing_days(events, as_of, days)).filter(F.col("session_id").isNotNull())
+    base = with_session_id(trailing_days(events, as_of or dt.datetime.now(dt.timezone.utc), days)).filter(F.col("session_id").isNotNull())
     per = base.groupBy(*SESSION_KEY).agg((F.max("event_timestamp") - F.min("event_timestamp")).alias("d"))
     return per.agg(
         (F.sum(F.col("d").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / F.lit(MICROS_PER_SECOND)).alias(
@@ -375,7 +379,7 @@ def utm_campaign_performance(events: DataFrame) -> DataFrame:
     )
 
 
-def purchase_paths(events: DataFrame, as_of, days: int = 90, k: int = 100) -> DataFrame:
+def purchase_paths(events: DataFrame, as_of: dt.date | None = None, days: int = 90, k: int = 100) -> DataFrame:
     """Most frequent funnel-event sequences of (client, session id) groups ending in a purchase.
 
     Only funnel events are kept before grouping, and each group collects just
@@ -383,7 +387,7 @@ def purchase_paths(events: DataFrame, as_of, days: int = 90, k: int = 100) -> Da
     session carries two small numbers per funnel event.
     """
     position = F.array_position(F.array(*[F.lit(e) for e in FUNNEL_EVENTS]), F.col("event_name")).cast("int")
-    base = with_session_id(trailing_days(events, as_of, days).filter(named(*FUNNEL_EVENTS))).filter(
+    base = with_session_id(trailing_days(events, as_of or dt.datetime.now(dt.timezone.utc), days).filter(named(*FUNNEL_EVENTS))).filter(
         F.col("session_id").isNotNull()
     )
     steps = F.array_sort(F.collect_list(F.struct(F.col("event_timestamp").alias("t"), position.alias("p"))))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.timecols import instant_literal, month_bounds, utc_date
-from clickfold.operators.common import top_k
+from clickfold.operators.common import rounded_ratio, top_k
 
 GB = 10**9
 
@@ -47,8 +47,8 @@ def monthly_quota_usage(jobs: DataFrame, as_of: dt.datetime | None = None, quota
     rows = jobs.filter((F.col("job_type") == F.lit("QUERY")) & in_month(F.col("creation_time"), _now(as_of)))
     total = F.sum(F.col("total_bytes_processed").cast("decimal(38,0)"))
     return rows.agg(total.alias("b")).select(
-        F.round(F.col("b") / F.lit(GB), 2).cast("double").alias("total_gb_used_this_month"),
-        F.round(F.col("b") * F.lit(100) / F.lit(quota_bytes), 2).cast("double").alias("percentage_of_limit"),
+        rounded_ratio(F.col("b"), F.lit(GB)).alias("total_gb_used_this_month"),
+        rounded_ratio(F.col("b"), F.lit(quota_bytes), 100).alias("percentage_of_limit"),
     )
 
 
