@@ -36,8 +36,8 @@ from clickfold.llm.words import (
 )
 from clickfold.sources.storage import save_scratch
 
-#: About 10 bits for each distinct bigram of 50 million; more bigrams raise the share of counts read too high.
-FILTER_BYTES = 2**26
+#: About 8 bits for each distinct bigram of 50 million; more bigrams raise the share of counts read too high.
+FILTER_BYTES = 48_000_000
 PROBES = 4
 #: Weight of the single-word model in a word's probability, as a number of observations.
 SMOOTHING = 4.0
@@ -156,7 +156,7 @@ def _filter_segment(table: pa.Table, size: int) -> pa.Table:
     bits = np.zeros(size, bool)
     for level in range(1, int(levels.max()) + 1):
         bits[_bits(distinct[levels >= level], level, size)] = True
-    return pa.table([table["segment"][:1], pa.array([np.packbits(bits).tobytes()], pa.binary())], names=["segment", "bits"])
+    return pa.table([table["segment"][:1], pa.array([zstandard.compress(np.packbits(bits).tobytes(), 1)], pa.binary())], names=["segment", "bits"])
 
 
 def estimated_counts(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -177,8 +177,10 @@ def estimated_counts(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _scores(batches, partitions: int, tokens: int, texts: int, distinct: int, model):
-    filter_bits = np.frombuffer(model.value, np.uint8).reshape(partitions, -1)
+def _scores(batches, partitions: int, size: int, tokens: int, texts: int, distinct: int, model):
+    filter_bits = np.zeros((partitions, size // 8), np.uint8)
+    for segment, packed in model.value.items():
+        filter_bits[segment] = np.frombuffer(zstandard.decompress(packed), np.uint8)
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
@@ -230,12 +232,9 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
     size = max(64, filter_bytes // partitions) * 8
     counted = slices.mapInArrow(functools.partial(_bigram_counts, partitions=partitions), "segment bigint, keys binary, counts binary")
     segments = counted.groupBy("segment").applyInArrow(lambda table: _filter_segment(table, size), "segment bigint, bits binary")
-    # Bounded by filter_bytes.
-    bits = bytearray(partitions * size // 8)
-    for row in segments.collect():
-        bits[row["segment"] * size // 8 : (row["segment"] + 1) * size // 8] = row["bits"]
-    model = spark.sparkContext.broadcast(bytes(bits))
+    # Bounded by filter_bytes; compressed, as much of it is empty for a small corpus.
+    model = spark.sparkContext.broadcast({row["segment"]: bytes(row["bits"]) for row in segments.collect()})
 
     by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
-    score = functools.partial(_scores, partitions=partitions, tokens=tokens, texts=training, distinct=distinct, model=model)
+    score = functools.partial(_scores, partitions=partitions, size=size, tokens=tokens, texts=training, distinct=distinct, model=model)
     return slices.join(by_slice, "slice", "left").mapInArrow(score, SCORES)
