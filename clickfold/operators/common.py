@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickfold.functions.params import session_id
+from clickfold.sources.events import EVENT_COLUMNS
 
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "purchase")
 PURCHASE_EVENTS = ("purchase", "ecommerce_purchase")
@@ -27,6 +28,14 @@ def identified_sessions(events: DataFrame) -> DataFrame:
     return with_session_id(events).filter(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
 
 
+def row_digest() -> Column:
+    """SHA-256 of an event row's columns, nulls included: equal rows have equal digests.
+
+    Comparing rows by digest shuffles 32 bytes a row instead of its nested parameters and URLs.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"}), 256))
+
+
 def flag(condition: Column) -> Column:
     """1 if any row of the group satisfies ``condition``, else 0 (``MAX(CASE ...)``)."""
     return F.max(F.when(condition, F.lit(1)).otherwise(F.lit(0)))

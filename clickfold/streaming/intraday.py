@@ -1,37 +1,43 @@
 """Live views of the intraday export with Structured Streaming.
 
-The intraday export is read as a file stream with the declared schema. Every
-micro-batch goes through :func:`append_new_rows`: the batch is deduplicated,
-rows already in the live table are removed (only the shards the batch
-touches are read back), and the rest is appended, partitioned by
-``table_suffix``. A retried batch therefore adds nothing twice, and a
-restart resumes from the stream's checkpoint without losing or repeating
-rows. No watermark is used, so a row counts however late it arrives.
+The intraday export is read as a file stream with the declared schema. No
+watermark is used, so a row counts however late it arrives.
+
+Everything a micro-batch writes goes to folders named after its number, and
+is computed only from its own rows and from folders of earlier batches. A
+stop at any point is therefore harmless: the restarted stream runs the same
+batch again and replaces whatever the first attempt has written.
+
+Repeated deliveries are found by a digest of the whole row, so later batches
+read and shuffle digests of the days they touch, never the rows themselves.
 
 Live reports (active clients per five minutes, funnel reach, hourly revenue,
-inactivity sessions) keep a state table keyed by what they group on
-(window, day and device, transaction, client). After each micro-batch only
-the keys the new rows touch are recomputed, from the live table's rows of
-those keys, and merged into the state; late rows simply touch old keys.
+inactivity sessions) do not keep events. Each batch adds summaries of its new
+rows, and summaries of one key merge whatever their order, so the work per
+batch follows its own size and a late row needs no special treatment.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickfold.operators.common import PURCHASE_EVENTS, SESSION_KEY, named, with_session_id
+from clickfold.functions.timecols import floor_micros
+from clickfold.operators.common import FUNNEL_EVENTS, PURCHASE_EVENTS, identified_sessions, money_sum, named, row_digest
 from clickfold.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, INTRADAY_PREFIX
-from clickfold.sources.storage import cut_lineage, shared_dir
+from clickfold.sources.storage import shared_dir
 
-FIVE_MINUTES = 300 * 1_000_000
-HOUR = 3_600 * 1_000_000
 INACTIVITY = 30 * 60 * 1_000_000
 
+#: Every so many batches the summaries of all earlier ones are merged into one folder.
+MERGE_EVERY = 50
+
+STATE_LAYOUT = 3  # bump when the live table or the summaries change shape
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -39,9 +45,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-STATE_LAYOUT = 2  # bump when the live table or state tables change shape
-
-
 def stream_home(spark: SparkSession, source: str, name: str) -> str:
     """Folder for one stream's table, state and checkpoint; distinct sources never share state."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
@@ -63,233 +66,246 @@ def read_stream(spark: SparkSession, source: str, files_per_trigger: int = 64) -
     return reader.parquet(source)
 
 
-def read_live(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(EVENT_SCHEMA).parquet(table)
+def _write_batch(rows: DataFrame, table: str, batch_id: int, partition: str | None = None) -> None:
+    """Write one batch's folder of ``table``, replacing what an interrupted attempt left there."""
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(partition) if partition else writer).parquet(f"{table}/batch={batch_id}")
 
 
-def append_new_rows(batch: DataFrame, table: str) -> DataFrame:
-    """Append the batch's rows that the live table does not hold yet, each once; return them.
+def new_rows(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
+    """The batch's distinct rows that no earlier batch had, with their ``row_digest``.
 
-    The new rows are checkpointed before the append, because once written
-    they would no longer count as new.
+    ``seen`` holds the digests of earlier batches, by day.
     """
     spark = batch.sparkSession
-    rows = batch.select(*EVENT_COLUMNS).distinct()
-    if _exists(spark, table):
-        suffixes = [r[0] for r in rows.select("table_suffix").distinct().collect()]
-        present = read_live(spark, table).filter(F.col("table_suffix").isin(suffixes))
-        rows = rows.subtract(present)
-    fresh = cut_lineage(rows)
-    fresh.write.mode("append").partitionBy("table_suffix").parquet(table)
-    return fresh
+    rows = batch.select(*EVENT_COLUMNS, row_digest().alias("row_digest")).dropDuplicates(["row_digest"])
+    if not _exists(spark, seen):
+        return rows
+    days = [r[0] for r in batch.select("table_suffix").distinct().collect()]
+    suffix = F.col("table_suffix")
+    earlier = (
+        spark.read.schema("row_digest binary, table_suffix string, batch bigint")
+        .parquet(seen)
+        .filter((F.col("batch") < batch_id) & (suffix.isNull() | suffix.isin([d for d in days if d is not None])))
+    )
+    return rows.join(earlier.select("row_digest"), "row_digest", "left_anti")
+
+
+def run_stream(spark: SparkSession, source: str, home: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand every intraday file not yet processed to ``on_batch``, then return."""
+    query = (
+        read_stream(spark, source)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def intraday_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
+    """The live event table: every distinct intraday row once, suffix kept as ``intraday_yyyyMMdd``."""
+    home = stream_home(spark, source, "intraday_live")
+    live = f"{home}/live"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(new_rows(batch, live, batch_id), live, batch_id, "table_suffix")
+
+    run_stream(spark, source, home, on_batch)
+    if not _exists(spark, live):
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(EVENT_SCHEMA).parquet(live).select(*EVENT_COLUMNS)
 
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A report kept up to date by recomputing only the keys new rows touch.
+    """A report made of summaries that can be merged in any order.
 
-    ``keyed`` adds the key columns to event rows (and may drop rows that
-    carry no key); ``compute`` turns keyed rows into state rows carrying the
-    same key columns; ``present`` turns the whole state into the report.
+    ``summarise`` turns event rows into summaries, ``merge`` leaves one
+    summary per key of any number of them, and ``present`` turns merged
+    summaries into the report. ``final``, if given, picks the report's rows
+    that later events on time can no longer change; they are emitted as soon
+    as they qualify.
     """
 
-    keyed: Callable[[DataFrame], DataFrame]
-    keys: Sequence[str]
-    compute: Callable[[DataFrame], DataFrame]
-    present: Callable[[DataFrame], DataFrame] = lambda state: state
-
+    summarise: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda merged: merged
+    final: Callable[[DataFrame], DataFrame] | None = None
 
-def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    return [left[k].eqNullSafe(right[k]) for k in keys]
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The report over a plain table of distinct event rows."""
+        return self.present(self.merge(self.summarise(rows)))
 
 
-def refresh(report: LiveReport, fresh: DataFrame, live: DataFrame, state_path: str) -> None:
-    """Recompute the state rows of the keys that ``fresh`` touches and merge them into the state.
+def _summaries(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Summaries of all batches, or of those before one; None if there are none.
 
-    The touched keys' rows are found in the live table with a semi-join, so
-    work per micro-batch follows the touched keys, not the whole table.
-    """
-    spark = fresh.sparkSession
-    touched = report.keyed(fresh).select(*report.keys).distinct()
-    keyed_live = report.keyed(live)
-    affected = keyed_live.join(touched, _same_keys(keyed_live, touched, report.keys), "left_semi")
-    recomputed = report.compute(affected)
-    if _exists(spark, state_path):
-        old = spark.read.parquet(state_path)
-        kept = old.join(touched, _same_keys(old, touched, report.keys), "left_anti")
-        recomputed = kept.unionByName(recomputed)
-    cut_lineage(recomputed).write.mode("overwrite").parquet(state_path)
-
-
-def run_to_table(spark: SparkSession, source: str, name: str, report: LiveReport | None = None) -> tuple[str, str | None]:
-    """Process every intraday file available now, keeping the live table and, if given, one report's state.
-
-    Returns the live table's path and the state's path.
+    Starts at the last batch that holds the merged summaries of all earlier ones.
     """
+    if before == 0 or not _exists(spark, table):
+        return None
+    found = spark.read.parquet(table)
+    last = before - 1 if before is not None else found.agg(F.max("batch")).first()[0]
+    if last is None:
+        return found.drop("batch")
+    return found.filter(F.col("batch").between(last - last % MERGE_EVERY, last)).drop("batch")
+
+
+def update_report(report: LiveReport, batch: DataFrame, batch_id: int, home: str) -> None:
+    """Add one micro-batch to a report's summaries, and emit rows that have become final."""
+    spark = batch.sparkSession
+    summaries, seen = f"{home}/summaries", f"{home}/seen"
+    fresh = new_rows(batch, seen, batch_id).persist()
+    try:
+        earlier = _summaries(spark, summaries, before=batch_id)
+        added = report.summarise(fresh)
+        if earlier is not None and batch_id % MERGE_EVERY == 0:
+            added = report.merge(earlier.unionByName(added))
+        _write_batch(added, summaries, batch_id)
+        if report.final is not None:
+            now = report.final(report.merge(_summaries(spark, summaries, before=batch_id + 1)))
+            was = now.limit(0) if earlier is None else report.final(report.merge(earlier))
+            changes = now.subtract(was).withColumn("is_final", F.lit(True)).unionByName(
+                was.subtract(now).withColumn("is_final", F.lit(False))
+            )
+            _write_batch(changes, f"{home}/final", batch_id)
+        _write_batch(fresh.select("row_digest", "table_suffix"), seen, batch_id, "table_suffix")
+    finally:
+        fresh.unpersist()
+
+
+def live_report(spark: SparkSession, source: str, name: str, report: LiveReport) -> DataFrame:
+    """Process the files that have arrived since the last call, and return the report as it stands."""
     home = stream_home(spark, source, name)
-    live, state = f"{home}/live", f"{home}/state"
+    run_stream(spark, source, home, lambda batch, batch_id: update_report(report, batch, batch_id, home))
+    summaries = _summaries(spark, f"{home}/summaries")
+    return report.of(spark.createDataFrame([], EVENT_SCHEMA)) if summaries is None else report.present(report.merge(summaries))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_new_rows(batch, live)
-        if report is not None:
-            refresh(report, fresh, read_live(batch.sparkSession, live), state)
 
-    query = (
-        read_stream(spark, source)
-        .writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+def _window_clients(rows: DataFrame) -> DataFrame:
+    start = F.timestamp_micros(floor_micros("event_timestamp", 300))
+    return rows.groupBy(start.alias("window_start"), "user_pseudo_id").agg(
+        F.count(F.lit(1)).alias("events"), F.max(F.coalesce(named("first_visit"), F.lit(False))).alias("is_new")
     )
-    query.awaitTermination()
-    if report is not None and _exists(spark, live) and not _exists(spark, state):
-        # A report added after its stream had already run starts from the whole live table.
-        everything = read_live(spark, live)
-        refresh(report, everything, everything, state)
-    return live, (state if report is not None else None)
 
 
-def intraday_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
-    """The live event table: every distinct intraday row once, suffix kept as ``intraday_yyyyMMdd``."""
-    live, _ = run_to_table(spark, source, "intraday_live")
-    if not _exists(spark, live):
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return read_live(spark, live)
+def _merged_window_clients(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("window_start", "user_pseudo_id").agg(F.sum("events").alias("events"), F.max("is_new").alias("is_new"))
 
 
-def active_users_per_window(rows: DataFrame, width_micros: int = FIVE_MINUTES) -> DataFrame:
-    """Rows, clients and first-visit clients per aligned window of event time."""
-    start = F.col("event_timestamp") - F.pmod(F.col("event_timestamp"), F.lit(width_micros))
-    return rows.groupBy(F.timestamp_micros(start).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_pseudo_id").alias("users"),
-        F.count_distinct(F.when(named("first_visit"), F.col("user_pseudo_id"))).alias("new_users"),
+def _active_users(merged: DataFrame) -> DataFrame:
+    client = F.col("user_pseudo_id")
+    return merged.groupBy("window_start").agg(
+        F.sum("events").alias("events"), F.count(client).alias("users"), F.count(F.when(F.col("is_new"), client)).alias("new_users")
     )
 
 
-def funnel_reach_per_day_device(rows: DataFrame) -> DataFrame:
-    """Sessions reaching each funnel event per intraday day and device of the row."""
-    base = with_session_id(rows).filter(F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull())
-    session = F.struct(*SESSION_KEY)
+REACHED = dict(zip(("viewed", "carted", "checked_out", "purchased"), FUNNEL_EVENTS))
+DEVICE_SESSION = ("day", "device_category", "user_pseudo_id", "session_id")
+
+
+def _session_reach(rows: DataFrame) -> DataFrame:
     day = F.regexp_extract("table_suffix", rf"^{INTRADAY_PREFIX}([0-9]{{8}})$", 1)
-    return base.groupBy(day.alias("day"), F.col("device.category").alias("device_category")).agg(
-        F.count_distinct(session).alias("sessions"),
-        *[
-            F.count_distinct(F.when(named(e), session)).alias(c)
-            for c, e in zip(("viewed", "carted", "checked_out", "purchased"), ("view_item", "add_to_cart", "begin_checkout", "purchase"))
-        ],
-    )
+    keyed = identified_sessions(rows).withColumn("day", day).withColumn("device_category", F.col("device.category"))
+    return keyed.groupBy(*DEVICE_SESSION).agg(*[F.max(F.coalesce(named(e), F.lit(False))).alias(c) for c, e in REACHED.items()])
 
 
-def inactivity_sessions(rows: DataFrame, gap_micros: int = INACTIVITY, bucket_micros: int = HOUR) -> DataFrame:
-    """Sessions per client that end after more than ``gap_micros`` without events.
+def _merged_session_reach(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy(*DEVICE_SESSION).agg(*[F.max(c).alias(c) for c in REACHED])
 
-    Skew-safe: rows are ordered only within (client, time bucket) windows.
-    A row starts a session if the previous row of its bucket is more than the
-    gap before it; a bucket's first row looks at the last row of the client's
-    previous non-empty bucket instead, through a window over one summary row
-    per (client, bucket). Each row's session start is the latest start at or
-    before it: within its bucket, or else carried in from earlier buckets.
-    """
-    ts = F.col("event_timestamp")
-    base = rows.filter(F.col("user_pseudo_id").isNotNull()).select(
-        "user_pseudo_id", "event_timestamp", named("purchase").alias("is_purchase"), F.floor(ts / F.lit(bucket_micros)).alias("b")
-    )
-    in_bucket = Window.partitionBy("user_pseudo_id", "b").orderBy("event_timestamp")
-    marked = base.withColumn("prev", F.lag("event_timestamp").over(in_bucket))
-    buckets = marked.groupBy("user_pseudo_id", "b").agg(
-        F.min("event_timestamp").alias("first"),
-        F.max("event_timestamp").alias("last"),
-        F.max(F.when(F.col("prev").isNotNull() & (ts - F.col("prev") > gap_micros), ts)).alias("last_inner_start"),
-    )
-    across = Window.partitionBy("user_pseudo_id").orderBy("b")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("prev_last", F.lag("last").over(across))
-    buckets = buckets.withColumn(
-        "first_starts", F.col("prev_last").isNull() | (F.col("first") - F.col("prev_last") > gap_micros)
-    )
-    bucket_last_start = F.coalesce(F.col("last_inner_start"), F.when(F.col("first_starts"), F.col("first")))
-    buckets = buckets.withColumn("carry_in", F.max(bucket_last_start).over(earlier)).select(
-        "user_pseudo_id", "b", "first", "first_starts", "carry_in"
-    )
-    starts = marked.join(buckets, ["user_pseudo_id", "b"]).withColumn(
-        "start_here",
-        F.when(F.col("prev").isNull(), F.when(F.col("first_starts"), ts)).otherwise(
-            F.when(ts - F.col("prev") > gap_micros, ts)
-        ),
-    )
-    # A range frame gives rows with equal timestamps the same running start.
-    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    assigned = starts.withColumn(
-        "session_start", F.coalesce(F.max("start_here").over(running), F.col("carry_in"))
-    )
-    return assigned.groupBy("user_pseudo_id", "session_start").agg(
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.max("is_purchase").alias("purchased"),
+
+def _funnel_counts(merged: DataFrame) -> DataFrame:
+    return merged.groupBy("day", "device_category").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(F.col(c)).alias(c) for c in REACHED]
     )
 
 
-def live_report(spark: SparkSession, source: str, name: str, report: LiveReport) -> DataFrame:
-    _, state = run_to_table(spark, source, name, report)
-    if not _exists(spark, state):
-        empty = spark.createDataFrame([], EVENT_SCHEMA)
-        return report.present(report.compute(report.keyed(empty)))
-    return report.present(spark.read.parquet(state))
+def _transactions(rows: DataFrame) -> DataFrame:
+    bought = rows.filter(named(*PURCHASE_EVENTS) & F.col("ecommerce.transaction_id").isNotNull())
+    return bought.groupBy(F.col("ecommerce.transaction_id").alias("transaction_id")).agg(
+        F.min("event_timestamp").alias("first_time"), F.max("ecommerce.purchase_revenue_in_usd").alias("revenue")
+    )
 
 
-def _window_key(rows: DataFrame) -> DataFrame:
-    start = F.col("event_timestamp") - F.pmod(F.col("event_timestamp"), F.lit(FIVE_MINUTES))
-    return rows.withColumn("window_start", F.timestamp_micros(start))
+def _merged_transactions(summaries: DataFrame) -> DataFrame:
+    return summaries.groupBy("transaction_id").agg(F.min("first_time").alias("first_time"), F.max("revenue").alias("revenue"))
 
 
-def _day_device_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.regexp_extract("table_suffix", rf"^{INTRADAY_PREFIX}([0-9]{{8}})$", 1)).withColumn(
-        "device_category", F.col("device.category")
+def _hourly(merged: DataFrame) -> DataFrame:
+    return merged.groupBy(F.timestamp_micros(floor_micros("first_time", 3600)).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(money_sum(F.col("revenue")), F.lit(0.0)).alias("revenue_usd")
     )
 
 
-def _transaction_key(rows: DataFrame) -> DataFrame:
-    return rows.filter(named(*PURCHASE_EVENTS) & F.col("ecommerce.transaction_id").isNotNull()).withColumn(
-        "transaction_id", F.col("ecommerce.transaction_id")
+def _joined_sessions(sessions: DataFrame, *within: str) -> DataFrame:
+    """Join a client's sessions that are at most ``INACTIVITY`` apart, or only those that share ``within`` too."""
+    ordered = Window.partitionBy("user_pseudo_id", *within).orderBy("session_start")
+    latest = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = latest.isNull() | (F.col("session_start") - latest > INACTIVITY)
+    marked = sessions.withColumn("opens", F.when(starts, F.col("session_start")))
+    # The default frame takes in rows of the same start, so they all get the same session.
+    return (
+        marked.withColumn("session_start", F.max("opens").over(ordered))
+        .groupBy("user_pseudo_id", *within, "session_start")
+        .agg(F.max("session_end").alias("session_end"), F.sum("events").alias("events"), F.max("purchased").alias("purchased"))
+        .drop(*within)
     )
 
 
-def _transactions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("transaction_id").agg(
-        F.min("event_timestamp").alias("t"), F.max("ecommerce.purchase_revenue_in_usd").alias("r")
+def _sessions_within_hours(rows: DataFrame) -> DataFrame:
+    """Each client's sessions, cut at full hours so that no task has to order all rows of a busy client."""
+    time = F.col("event_timestamp")
+    single = rows.filter(F.col("user_pseudo_id").isNotNull() & time.isNotNull()).select(
+        "user_pseudo_id",
+        time.alias("session_start"),
+        time.alias("session_end"),
+        F.lit(1).cast("bigint").alias("events"),
+        F.coalesce(named("purchase"), F.lit(False)).alias("purchased"),
+        floor_micros(time, 3600).alias("hour"),
     )
+    return _joined_sessions(single, "hour")
 
 
-def _hourly(state: DataFrame) -> DataFrame:
-    hour = F.timestamp_micros(F.col("t") - F.pmod(F.col("t"), F.lit(HOUR)))
-    return state.groupBy(hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.coalesce(F.sum(F.col("r").cast("decimal(38,6)")), F.lit(0).cast("decimal(38,6)")).cast("double").alias("revenue_usd"),
-    )
+def _closed_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions that ended more than ``INACTIVITY`` before the latest event of any client."""
+    latest = sessions.agg(F.max("session_end")).first()[0]
+    return sessions.filter(F.col("session_end") + INACTIVITY < F.lit(latest).cast("bigint"))
 
 
-ACTIVE_USERS = LiveReport(_window_key, ("window_start",), active_users_per_window)
-FUNNEL_REACH = LiveReport(_day_device_key, ("day", "device_category"), funnel_reach_per_day_device)
-HOURLY_REVENUE = LiveReport(_transaction_key, ("transaction_id",), _transactions, _hourly)
-GAP_SESSIONS = LiveReport(lambda rows: rows, ("user_pseudo_id",), inactivity_sessions)
+ACTIVE_USERS = LiveReport(_window_clients, _merged_window_clients, _active_users)
+FUNNEL_REACH = LiveReport(_session_reach, _merged_session_reach, _funnel_counts)
+HOURLY_REVENUE = LiveReport(_transactions, _merged_transactions, _hourly)
+GAP_SESSIONS = LiveReport(_sessions_within_hours, _joined_sessions, final=_closed_sessions)
 
 
 def realtime_active_users(spark: SparkSession, source: str) -> DataFrame:
-    """Rows, clients and new clients per five-minute window, updated per touched window."""
+    """Rows, clients and new clients per five-minute window."""
     return live_report(spark, source, "realtime_active_users", ACTIVE_USERS)
 
 
 def streaming_funnel_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Funnel reach per day and device, updated per touched (day, device)."""
+    """Sessions reaching each funnel event per intraday day and device of the row."""
     return live_report(spark, source, "streaming_funnel_counts", FUNNEL_REACH)
 
 
 def streaming_hourly_revenue(spark: SparkSession, source: str) -> DataFrame:
-    """Transactions and revenue per hour; state is one row per transaction, updated per touched id."""
+    """Transactions and revenue per hour of each transaction's earliest row."""
     return live_report(spark, source, "streaming_hourly_revenue", HOURLY_REVENUE)
 
 
 def gap_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Inactivity sessions, recomputed for the clients each micro-batch touches."""
+    """Sessions per client that end after more than 30 minutes without events, open ones included.
+
+    Each batch also emits the sessions it has closed; see :func:`closed_session_changes`.
+    """
     return live_report(spark, source, "gap_sessions", GAP_SESSIONS)
+
+
+def closed_session_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The sessions emitted by :func:`gap_sessions` so far, by ``batch``.
+
+    ``is_final`` is false where a late row has changed or reopened a session
+    that an earlier batch emitted: that row is withdrawn.
+    """
+    return spark.read.parquet(f"{stream_home(spark, source, 'gap_sessions')}/final")
