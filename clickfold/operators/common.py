@@ -29,11 +29,13 @@ def identified_sessions(events: DataFrame) -> DataFrame:
 
 
 def row_digest() -> Column:
-    """SHA-256 of an event row's columns, nulls included: equal rows have equal digests.
+    """SHA-256 of an event row's columns: equal rows have equal digests.
 
-    Comparing rows by digest shuffles 32 bytes a row instead of its nested parameters and URLs.
+    Comparing rows by digest shuffles 32 bytes a row instead of its nested parameters and URLs. The row's
+    text alone does not tell a null from the word "null" or where a value ends; its hash, added to it, does.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_COLUMNS), {"ignoreNullFields": "false"}), 256))
+    row = F.struct(*EVENT_COLUMNS)
+    return F.unhex(F.sha2(F.concat_ws("|", F.xxhash64(row).cast("string"), row.cast("string")), 256))
 
 
 def flag(condition: Column) -> Column:

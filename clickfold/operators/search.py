@@ -44,13 +44,15 @@ def normalized_search_terms(events: DataFrame) -> DataFrame:
     """Searches, raw spellings and sessions per normalised search term.
 
     Spark has no NFKC or case-folding function, so normalisation runs in an
-    Arrow-batched pandas UDF, but only over the distinct raw terms; rows are
-    then matched to their term by a join on the raw text.
+    Arrow-batched pandas UDF, but only over the distinct raw terms; searches,
+    counted per raw text and session, are then joined to their term.
     """
     rows = (
         with_session_id(events.filter(named("view_search_results")))
         .select("user_pseudo_id", "session_id", param("search_term").alias("raw"))
         .filter(F.col("raw").isNotNull())
+        .groupBy("raw", "user_pseudo_id", "session_id")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     terms = rows.select("raw").distinct().select("raw", _normalise("raw").alias("term")).filter(F.col("term").isNotNull())
     session = F.when(
@@ -61,7 +63,7 @@ def normalized_search_terms(events: DataFrame) -> DataFrame:
         rows.join(terms, "raw")
         .groupBy("term")
         .agg(
-            F.count(F.lit(1)).alias("searches"),
+            F.sum("n").alias("searches"),
             F.count_distinct("raw").alias("raw_variants"),
             F.count_distinct(session).alias("sessions"),
         )

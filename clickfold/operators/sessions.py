@@ -249,29 +249,28 @@ def search_to_purchase_rate(events: DataFrame) -> DataFrame:
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """Per purchasing session: start, first purchase, seconds and events before it.
 
-    Rows are first reduced to one row per (session, timestamp) with its row
-    count; only those are joined to the purchasing sessions, so the join
-    carries far fewer rows than events.
+    Rows meet the few purchasing sessions in one join on key and time only,
+    whose result is grouped by the key it is already partitioned by.
     """
-    base = identified_sessions(events)
-    ts = F.col("event_timestamp")
-    firsts = (
+    base = identified_sessions(events).select(*SESSION_KEY, "event_timestamp", "event_name")
+    ts, first = F.col("event_timestamp"), F.col("first_purchase_ts")
+    purchasing = (
         base.groupBy(*SESSION_KEY)
         .agg(F.min(ts).alias("start_ts"), F.min(F.when(named(*PURCHASE_EVENTS), ts)).alias("first_purchase_ts"))
-        .filter(F.col("first_purchase_ts").isNotNull())
-    )
-    per_ts = base.groupBy(*SESSION_KEY, "event_timestamp").agg(F.count(F.lit(1)).alias("n"))
-    before = (
-        per_ts.join(firsts.select(*SESSION_KEY, "first_purchase_ts"), list(SESSION_KEY))
-        .groupBy(*SESSION_KEY)
-        .agg(F.sum(F.when(ts < F.col("first_purchase_ts"), F.col("n")).otherwise(0)).cast("bigint").alias("events_before_purchase"))
+        .filter(first.isNotNull())
     )
-    return firsts.join(before, list(SESSION_KEY)).select(
-        *SESSION_KEY,
-        "start_ts",
-        "first_purchase_ts",
-        _duration_seconds(F.col("start_ts"), F.col("first_purchase_ts")).alias("seconds_to_purchase"),
-        "events_before_purchase",
+    return (
+        base.select(*SESSION_KEY, ts)
+        .join(purchasing, list(SESSION_KEY))
+        .groupBy(*SESSION_KEY, "start_ts", "first_purchase_ts")
+        .agg(F.count_if(ts < first).alias("events_before_purchase"))
+        .select(
+            *SESSION_KEY,
+            "start_ts",
+            "first_purchase_ts",
+            _duration_seconds(F.col("start_ts"), first).alias("seconds_to_purchase"),
+            "events_before_purchase",
+        )
     )
 
 

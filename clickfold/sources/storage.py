@@ -24,6 +24,11 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_missing(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named table this library maintains."""
     return f"{shared_dir(spark)}/clickfold/tables/{name}"

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from clickfold.functions.timecols import floor_micros
 from clickfold.operators.common import FUNNEL_EVENTS, PURCHASE_EVENTS, identified_sessions, money_sum, named, row_digest
 from clickfold.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, INTRADAY_PREFIX
-from clickfold.sources.storage import shared_dir
+from clickfold.sources.storage import path_missing, shared_dir
 
 INACTIVITY = 30 * 60 * 1_000_000
 
@@ -39,12 +39,6 @@ MERGE_EVERY = 50
 STATE_LAYOUT = 3  # bump when the live table or the summaries change shape
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_home(spark: SparkSession, source: str, name: str) -> str:
     """Folder for one stream's table, state and checkpoint; distinct sources never share state."""
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
@@ -79,7 +73,7 @@ def new_rows(batch: DataFrame, seen: str, batch_id: int) -> DataFrame:
     """
     spark = batch.sparkSession
     rows = batch.select(*EVENT_COLUMNS, row_digest().alias("row_digest")).dropDuplicates(["row_digest"])
-    if not _exists(spark, seen):
+    if path_missing(spark, seen):
         return rows
     days = [r[0] for r in batch.select("table_suffix").distinct().collect()]
     suffix = F.col("table_suffix")
@@ -112,7 +106,7 @@ def intraday_stream_ingest(spark: SparkSession, source: str) -> DataFrame:
         _write_batch(new_rows(batch, live, batch_id), live, batch_id, "table_suffix")
 
     run_stream(spark, source, home, on_batch)
-    if not _exists(spark, live):
+    if path_missing(spark, live):
         return spark.createDataFrame([], EVENT_SCHEMA)
     return spark.read.schema(EVENT_SCHEMA).parquet(live).select(*EVENT_COLUMNS)
 
@@ -143,7 +137,7 @@ def _summaries(spark: SparkSession, table: str, before: int | None = None) -> Da
 
     Starts at the last batch that holds the merged summaries of all earlier ones.
     """
-    if before == 0 or not _exists(spark, table):
+    if before == 0 or path_missing(spark, table):
         return None
     found = spark.read.parquet(table)
     last = before - 1 if before is not None else found.agg(F.max("batch")).first()[0]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickfold.operators import audits, funnel, graphs, models, sessions, usage
+from clickfold.operators.common import row_digest
 from clickfold.operators.components import connected_components
 from rows import event, frame, p
 
@@ -51,3 +53,24 @@ def test_clients_are_linked_by_shared_session_ids(spark):
     pairs = [("1.1", 1), ("1.2", 1), ("1.2", 2), ("1.3", 2), ("1.4", 3)]
     found = graphs.shared_session_components(frame(spark, [event("page_view", i, user=u, sid=s) for i, (u, s) in enumerate(pairs)])).collect()
     assert {r.user_pseudo_id: (r.component, r.component_size) for r in found} == {"1.1": ("1.1", 3), "1.2": ("1.1", 3), "1.3": ("1.1", 3), "1.4": ("1.4", 1)}
+
+
+def test_flattening_fails_on_any_repeated_parameter(spark):
+    # A made-up event with a parameter that no column of the flat view reads.
+    twice = event("page_view", 1, params=[p("theme", "dark"), p("theme", "light")])
+    with pytest.raises(Exception, match="more than once"):
+        audits.event_flatten(frame(spark, [twice])).select("event_name").collect()
+    assert audits.event_flatten(frame(spark, [event("page_view", 1)])).first().session_id == 100
+
+
+def test_row_digests_tell_similar_rows_apart(spark):
+    # Made-up rows whose values read alike when written in a row.
+    alike = [
+        event("page_view", 1, params=[p("a", "b"), p("c", None)]),
+        event("page_view", 1, params=[p("a", "b"), p("c", "null")]),
+        event("page_view", 1, params=[p("a", "b, null, null}}, {c, {null")]),
+        event("page_view", 1, user=None),
+        event("page_view", 1, user="null"),
+    ]
+    found = frame(spark, alike + alike).select(row_digest().alias("d"))
+    assert found.distinct().count() == len(alike)

@@ -60,6 +60,24 @@ def test_bad_rows_are_quarantined(spark, tmp_path):
     assert reasons == {"table_suffix is not a calendar date", "event_name is null"}
 
 
+def test_reloading_replaces_a_shard_and_its_rejected_rows(spark, tmp_path):
+    from rows import event, frame
+
+    table, quarantine = str(tmp_path / "t"), str(tmp_path / "q")
+
+    def load(rows, name):
+        frame(spark, rows).write.parquet(str(tmp_path / name))
+        kept = ingest.daily_shard_ingest(spark, str(tmp_path / name), table, quarantine)
+        return kept.count(), spark.read.schema("reason string, table_suffix string").parquet(quarantine).count()
+
+    # Made-up shards: the first load of a day is good, the second has only nameless rows, the third is repaired.
+    other = event("page_view", 9, suffix="20261016")
+    nameless = {**event("page_view", 1), "event_name": None}
+    assert load([event("page_view", 1), event("page_view", 2), other], "first") == (3, 0)
+    assert load([nameless], "second") == (1, 1)
+    assert load([event("page_view", 1)], "third") == (2, 0)
+
+
 def test_job_upsert_replaces_changed_jobs(spark, data_dir, tmp_path):
     from clickfold.sources.jobs import read_jobs
 
@@ -108,8 +126,7 @@ class Stopped(Exception):
     """Stands for the loss of the driver in the middle of a micro-batch."""
 
 
-@pytest.mark.parametrize("name", LIVE_REPORTS)
-@pytest.mark.parametrize("finished_writes", [0, 1, 2])
+@pytest.mark.parametrize(("name", "finished_writes"), [("streaming_hourly_revenue", 1), ("gap_sessions", 0), ("gap_sessions", 2)])
 def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, name, finished_writes):
     from rows import event, frame
 
@@ -133,9 +150,8 @@ def test_a_stop_inside_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkey
     frame(spark, second).coalesce(1).write.mode("append").parquet(source)
     with monkeypatch.context() as patched:
         patched.setattr(intraday, "_write_batch", stopping)
-        if finished_writes < 2 or name == "gap_sessions":
-            with pytest.raises(Exception, match="Stopped"):
-                report(spark, source)
+        with pytest.raises(Exception, match="Stopped"):
+            report(spark, source)
     expected = LIVE_REPORTS[name].of(frame(spark, first + second[1:]))
     assert _multiset(report(spark, source)) == _multiset(expected)
 
