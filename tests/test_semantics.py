@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.params import param, param_number
 from clickfold.operators import audience, funnel, journeys, products, revenue, search, sessions, usage
-from clickfold.streaming.intraday import inactivity_sessions
+from clickfold.streaming.intraday import GAP_SESSIONS
 from rows import event, frame, item, p
 
 MIN = 60 * 1_000_000
@@ -201,7 +201,7 @@ def test_inactivity_sessions_match_a_plain_scan(spark):
     df = frame(spark, rows)
     got = {
         (r.user_pseudo_id, r.session_start, r.session_end, r.events, r.purchased)
-        for r in inactivity_sessions(df, bucket_micros=45 * MIN).collect()
+        for r in GAP_SESSIONS.of(df).collect()
     }
     assert got == _gap_brute([(r["user_pseudo_id"], r["event_timestamp"], r["event_name"]) for r in rows], 30 * MIN)
 
