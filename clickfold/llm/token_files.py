@@ -19,10 +19,12 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from clickfold.llm import range_coder
 from clickfold.llm.words import numbered_words, text_slices
@@ -31,43 +33,78 @@ from clickfold.sources.storage import remove_scratch, save_scratch
 BLOCK_IDS = 2_000_000
 REMEMBERED_WORDS = 500_000
 TOGETHER = 200
+#: ASCII punctuation but for the apostrophe, which can belong to a word.
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Anything that ends in a Latin letter (İ aside, whose lower case ends in a mark) and has no other ASCII characters than letters, then punctuation.
+LETTERS_THEN_PUNCTUATION = (
+    r"^(?P<letters>[A-Za-z\x{80}-\x{10FFFF}]*[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])(?P<rest>[!-&(-/:-@\[-`{-~]*)$"
+)
 BLOCKS = "part int, first bigint, doc_ids array<bigint>, lengths array<int>, ids binary"
 CODED = "part int, first bigint, doc_ids array<bigint>, lengths array<int>, count int, crc bigint, stream binary, places binary, states binary"
 
 
-class WordTokenizer:
-    """Ids of single words, as bytes of 32-bit numbers."""
+class _Encoder:
+    """Tokenizes lists of words in few calls."""
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        if self._ids("a b\n 1,\tc") != [i for word in ("a", "b", "1,", "c") for i in self._ids(word)]:
-            raise ValueError("this tokenizer does not treat white space as a mere separator")
-        self.divider = next((c for c in "§¤|~" if len(self._ids(c)) == 1), None)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.divider = next((c for c in "§¤|~" if len(self.ids(c)) == 1), None)
 
-    def _ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _together(self, words: list[str]) -> list[np.ndarray]:
-        """Tokenize words in one call, told apart by a divider; one by one if a word has the divider's id itself."""
+    def together(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, told apart by a divider; one by one if a word has the divider's id itself."""
         if self.divider:
-            divider = self._ids(self.divider)[0]
-            ids = np.array(self._ids(f" {self.divider} ".join(words)), np.uint32)
+            divider = self.ids(self.divider)[0]
+            ids = np.array(self.ids(f" {self.divider} ".join(words)), np.uint32)
             cuts = np.flatnonzero(ids == divider)
             if len(cuts) == len(words) - 1:
-                return [ids[a + 1 : b] for a, b in itertools.pairwise([-1, *cuts.tolist(), len(ids)])]
-        return [np.array(self._ids(word), np.uint32) for word in words]
+                data = ids.tobytes()
+                return [data[4 * a + 4 : 4 * b] for a, b in itertools.pairwise([-1, *cuts.tolist(), len(ids)])]
+        return [np.array(self.ids(word), np.uint32).tobytes() for word in words]
+
+
+class WordTokenizer:
+    """Ids of single words, as bytes of 32-bit numbers.
+
+    Many words differ only in case or in the punctuation behind them. If the
+    tokenizer ignores case and never joins letters with punctuation, such words
+    are cut in two, and their letters go straight to the tokenizer's model.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.whole = _Encoder(Tokenizer.from_file(path))
+        self.letters = _Encoder(Tokenizer(self.whole.tokenizer.model))
+        self.letters.tokenizer.pre_tokenizer = WhitespaceSplit()
+        self.known: dict[str, bytes] = {}
+        ids = self.whole.ids
+        if ids("a b\n 1,\tc") != [i for word in ("a", "b", "1,", "c") for i in ids(word)]:
+            raise ValueError("this tokenizer does not treat white space as a mere separator")
+        self.cuts = all(
+            ids(word + end) == self.letters.ids(word.lower()) + ids(end) for word in ("Word", "THESE", "xqzj") for end in (*PUNCTUATION, "...", "),")
+        )
+
+    def parts(self, words: pa.Array) -> tuple[list[str], np.ndarray]:
+        """Distinct parts of the words, and the numbers of each word's two parts; the second may be empty."""
+        found = pc.extract_regex(words, LETTERS_THEN_PUNCTUATION if self.cuts else "^(?P<letters>)(?P<rest>)$")
+        letters, rest = pc.struct_field(found, "letters"), pc.struct_field(found, "rest")
+        letters = pc.if_else(pc.string_is_ascii(letters), pc.ascii_lower(letters), letters)
+        both = pa.concat_arrays([pc.coalesce(letters, words), pc.fill_null(rest, "")]).dictionary_encode()
+        return both.dictionary.to_pylist(), both.indices.to_numpy().reshape(2, -1).T
 
     def __call__(self, words: list[str]) -> list[bytes]:
         found = [self.known.get(word) for word in words]
         missing = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), TOGETHER):
-            places = missing[start : start + TOGETHER]
-            for i, ids in zip(places, self._together([words[i] for i in places])):
-                found[i] = ids.tobytes()
-                if len(self.known) < REMEMBERED_WORDS:
-                    self.known[words[i]] = found[i]
+        plain = [self.cuts and words[i].isascii() and words[i].isalpha() and words[i].islower() for i in missing]
+        for encoder, chosen in ((self.letters, plain), (self.whole, [not p for p in plain])):
+            own = list(itertools.compress(missing, chosen))
+            for places in itertools.batched(own, TOGETHER):
+                for i, ids in zip(places, encoder.together([words[i] for i in places])):
+                    found[i] = ids
+                    if len(self.known) < REMEMBERED_WORDS:
+                        self.known[words[i]] = ids
         return found
 
 
@@ -77,12 +114,14 @@ load_tokenizer = functools.cache(WordTokenizer)
 def document_ids(texts: pa.Array, tokenizer: WordTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, each closed with ``end_id``, and the number of each text's ids."""
     words = numbered_words(texts)
-    table = tokenizer(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+    parts, of_word = tokenizer.parts(words.vocabulary)
+    table = tokenizer(parts)
     values, sizes = np.frombuffer(b"".join(table), np.uint32), np.fromiter(map(len, table), np.int64, len(table)) // 4
-    lengths = sizes[words.codes]
+    codes = of_word[words.codes].ravel()
+    lengths = sizes[codes]
     ends = np.cumsum(lengths)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[words.codes] - (ends - lengths), lengths)
-    offsets = np.concatenate([[0], ends])[words.starts]
+    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths)
+    offsets = np.concatenate([[0], ends])[2 * words.starts]
     return np.insert(values[at], offsets[1:], end_id), np.diff(offsets) + 1
 
 
