@@ -1,7 +1,7 @@
 """Token ids of a corpus as compressed files that can be decoded in parallel.
 
 Documents are tokenized in ascending order of ``doc_id`` and grouped into
-blocks of a few million ids. The files are Parquet, one row per block: the
+blocks of about a million ids. The files are Parquet, one row per block: the
 documents in it with their lengths, where the block begins, and the ids coded
 by ``range_coder`` with checkpoints and a checksum. The frequency table that
 all blocks share lies beside them.
@@ -30,8 +30,10 @@ from clickfold.llm import range_coder
 from clickfold.llm.words import numbered_words, text_slices
 from clickfold.sources.storage import remove_scratch, save_scratch
 
-BLOCK_IDS = 2_000_000
-REMEMBERED_WORDS = 500_000
+BLOCK_IDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+#: Bytes of text tokenized at once.
+TEXT_BYTES = 2_000_000
 TOGETHER = 200
 #: ASCII punctuation but for the apostrophe, which can belong to a word.
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -138,7 +140,7 @@ def _blocks(batches, path: str, end_id: int):
         types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, types)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
-    for piece in text_slices(batches):
+    for piece in text_slices(batches, size=TEXT_BYTES):
         values, counts = document_ids(piece.column("text"), load_tokenizer(path), end_id)
         doc_ids.append(piece.column("doc_id"))
         ids.append(values), lengths.append(counts)
