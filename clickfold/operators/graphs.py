@@ -9,6 +9,8 @@ recomputes at most a few iterations.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,6 @@ def page_transition_rank(
     damping: float = 0.85,
     tolerance: float = 1e-12,
     checkpoint_every: int = 10,
-    max_iterations: int = 5000,
     bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """PageRank of page locations over weighted page-to-page moves within sessions.
@@ -59,24 +60,31 @@ def page_transition_rank(
     out-edges spread their rank evenly over all pages. Ranks start uniform
     and are iterated until no rank moves by more than ``tolerance``.
 
+    Pages are numbered once, and only numbers travel in the iteration.
     Every page also gets a zero-weight edge to itself, so one join of the
     edge list with the current ranks and one aggregation by target yield
     every page's new rank; each step reads the previous ranks exactly once.
     The driver receives two numbers per step: the largest change and the
     rank held by pages without out-edges.
     """
-    edges = page_moves(events, bucket_micros)
+    pages = events.select(param("page_location").alias("page")).filter(F.col("page").isNotNull()).distinct()
+    names = cut_lineage(pages.select("page", F.monotonically_increasing_id().alias("node")))
+    edges = cut_lineage(
+        page_moves(events, bucket_micros)
+        .join(names.select(F.col("page").alias("src"), F.col("node").alias("a")), "src")
+        .join(names.select(F.col("page").alias("dst"), F.col("node").alias("b")), "dst")
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
+    )
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    pages = events.select(param("page_location").alias("node")).filter(F.col("node").isNotNull()).distinct()
     nodes = cut_lineage(
-        pages.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
+        names.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left").select(
             "node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")
         )
     )
     n = nodes.count()
     if n == 0:
-        return nodes.select(
-            F.col("node").alias("page_location"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_weight")
+        return names.select(
+            F.col("page").alias("page_location"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("in_weight")
         )
     moves = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("frac"))
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("frac"))
@@ -89,7 +97,7 @@ def page_transition_rank(
     ranks = cut_lineage(nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))).first()[0]
     previous = None
-    for step in range(1, max_iterations + 1):
+    for step in itertools.count(1):
         flow_in = flows.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("r")), "src")
         new_rank = F.lit(base) + F.lit(damping) * (F.sum(F.col("r") * F.col("frac")) + F.lit(dangling / n))
         stepped = flow_in.groupBy(F.col("dst").alias("node")).agg(
@@ -105,11 +113,9 @@ def page_transition_rank(
         previous, ranks = stepped, stepped.select("node", "has_out", "rank")
         if worst <= tolerance:
             break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iterations} iterations")
     in_w = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
-    return ranks.join(in_w, "node", "left").select(
-        F.col("node").alias("page_location"),
+    return ranks.join(names, "node").join(in_w, "node", "left").select(
+        F.col("page").alias("page_location"),
         "rank",
         F.coalesce(F.col("in_weight"), F.lit(0)).cast("bigint").alias("in_weight"),
     )

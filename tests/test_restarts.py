@@ -96,6 +96,34 @@ def test_job_upsert_replaces_changed_jobs(spark, data_dir, tmp_path):
     assert all(r.total_bytes_processed == 123 and r.state == "DONE" for r in changed)
 
 
+def test_merge_writes_only_changed_days(spark, tmp_path):
+    from rows import event, frame
+
+    table = tmp_path / "merged"
+
+    def merge(name, daily, live):
+        frame(spark, daily).write.parquet(str(tmp_path / f"{name}-daily"))
+        frame(spark, live).write.parquet(str(tmp_path / f"{name}-live"))
+        rows = ingest.intraday_daily_reconcile(spark, str(tmp_path / f"{name}-daily"), str(tmp_path / f"{name}-live"), str(table))
+        files = {day.name[-8:]: {f.name for f in day.glob("part-*")} for day in table.glob("table_suffix=*")}
+        return sorted((r.table_suffix, r.event_timestamp) for r in rows.collect()), files
+
+    first_day, second_day = event("page_view", 1, suffix="20261015"), event("page_view", 2, suffix="20261016")
+    live = [{**event("page_view", t), "table_suffix": "intraday_20261016"} for t in (2, 3)]
+    rows, before = merge("first", [first_day], live)
+    assert [day for day, _ in rows] == ["20261015", "20261016", "20261016"]
+    rows, after = merge("second", [first_day, second_day], live)
+    assert [day for day, _ in rows] == ["20261015", "20261016"]
+    assert after["20261015"] == before["20261015"] and after["20261016"].isdisjoint(before["20261016"])
+
+
+def test_report_table_keeps_the_previous_version(spark, tmp_path):
+    path = str(tmp_path / "report")
+    write = lambda n: ingest.write_keyed_table(spark.range(n).toDF("k"), path, ["k"])
+    first = write(3)
+    assert (write(5).count(), first.count()) == (5, 3)
+
+
 def test_live_reports_after_several_batches_equal_a_full_recompute(spark, data_dir, tmp_path):
     rows = spark.read.schema(EVENT_SCHEMA).parquet(str(data_dir / "sf0.01" / "web_events_intraday.parquet"))
     parts = rows.randomSplit([0.4, 0.3, 0.3], seed=9)
