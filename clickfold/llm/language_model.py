@@ -1,16 +1,15 @@
-"""A word bigram model of the corpus, with its counts in a log-frequency Bloom filter.
+"""A word bigram model of the corpus, with counts that stay spread over the cluster.
 
 A text's probability is that of its words and an end, each given the word
-before. Bigram counts are rounded down to powers of two and kept in a Bloom
-filter: a bigram of level q is entered once for each level from 1 to q, so its
-count is read by probing level after level until one is missing. The filter
-has a fixed size, whatever the corpus, and is sent to every worker. Single
-words count exactly.
+before. Words and bigrams are counted over the whole training part, and no
+worker holds more than a share of either table, so scores mean the same
+whatever the size of the corpus.
 
 The corpus is read once and kept as slices of numbered words. Each slice
 sends its distinct words to the partitions of a hash, which add up their
 counts and answer with the totals, so only a slice's own vocabulary is ever
-looked up, and frequent words are summed before they travel.
+looked up, and frequent words are summed before they travel. Bigrams are
+counted and looked up in the same way, by their hashes.
 """
 
 from __future__ import annotations
@@ -36,12 +35,9 @@ from clickfold.llm.words import (
 )
 from clickfold.sources.storage import save_scratch
 
-#: About 8 bits for each distinct bigram of 50 million; more bigrams raise the share of counts read too high.
-FILTER_BYTES = 48_000_000
-PROBES = 4
 #: Weight of the single-word model in a word's probability, as a number of observations.
 SMOOTHING = 4.0
-#: Slices for each partition of the vocabulary, and for each segment of the filter.
+#: Slices for each partition of the vocabulary and of the bigrams.
 SLICES_TOGETHER = 2
 
 SLICES = "slice bigint, doc_ids array<bigint>, held array<boolean>, starts binary, codes binary, sizes binary, words binary, tokens bigint, texts bigint"
@@ -124,76 +120,53 @@ def _totals(table: pa.Table) -> pa.Table:
     return pa.table([table["slice"], table["part"], pa.array([pack_numbers(a) for a in answers], pa.binary()), pa.array(known)], names=["slice", "part", "counts", "known"])
 
 
-def _keys(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bigram's segment of the filter, which grows with the hash, and its 32-bit key there."""
-    return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64), hashes.astype(np.uint32)
+def _bigrams(batches, partitions: int):
+    """Per partition of the bigrams: the slice's distinct ones in it and how often its training texts have them.
 
-
-def _bits(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    """Places of a key's ``PROBES`` bits at a level, in a segment of ``size`` bits."""
-    mixed = scramble(keys.astype(np.uint64) * np.uint64(64) + np.uint64(level))
-    low, high = mixed & np.uint64(0xFFFFFFFF), mixed >> np.uint64(32) | np.uint64(1)
-    return np.stack([(low + np.uint64(i) * high) % np.uint64(size) for i in range(PROBES)])
-
-
-def _bigram_counts(batches, partitions: int):
+    The partition grows with the hash. In it, the hash's low 32 bits stand for
+    the bigram; as partitions hold about a million bigrams in a corpus of any
+    size, an unseen one is taken for another with a chance of about 1 in 4000.
+    """
     for piece in _rows(batches, partitions):
         hashes, _, owner = piece.bigrams()
-        distinct, counts = np.unique(hashes[~piece.held[owner]], return_counts=True)
-        segment, keys = _keys(distinct, partitions)
-        bounds = np.searchsorted(segment, np.arange(partitions + 1))
-        rows = [(s, pack_numbers(keys[a:b]), pack_numbers(counts[a:b].astype(np.uint32))) for s, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
+        distinct, place = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(place[~piece.held[owner]], minlength=len(distinct)).astype(np.uint32)
+        part = ((distinct >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
+        keys, bounds = distinct.astype(np.uint32), np.searchsorted(part, np.arange(partitions + 1))
+        rows = [(p, piece.number, pack_numbers(keys[a:b]), pack_numbers(counts[a:b])) for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
         if rows:
-            types = [pa.int64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["segment", "keys", "counts"])
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "slice", "keys", "counts"])
 
 
-def _filter_segment(table: pa.Table, size: int) -> pa.Table:
-    keys = np.concatenate([unpack_numbers(k, np.uint32) for k in table["keys"].to_pylist()])
+def _bigram_totals(table: pa.Table) -> pa.Table:
+    """Add up the counts of one partition's bigrams and answer every slice in the order of its bigrams."""
+    keys = [unpack_numbers(k, np.uint32) for k in table["keys"].to_pylist()]
     counts = np.concatenate([unpack_numbers(c, np.uint32) for c in table["counts"].to_pylist()])
-    distinct, place = np.unique(keys, return_inverse=True)
-    levels = np.log2(np.bincount(place, counts)).astype(int) + 1
-    bits = np.zeros(size, bool)
-    for level in range(1, int(levels.max()) + 1):
-        bits[_bits(distinct[levels >= level], level, size)] = True
-    return pa.table([table["segment"][:1], pa.array([zstandard.compress(np.packbits(bits).tobytes(), 1)], pa.binary())], names=["segment", "bits"])
-
-
-def estimated_counts(filter_bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Counts of bigrams, read from the filter by probing one level after the other."""
-    size = filter_bits.shape[1] * 8
-    segment, keys = _keys(hashes, len(filter_bits))
-    counts = np.zeros(len(hashes))
-    left, level = np.arange(len(hashes)), 1
-    while len(left):
-        places = _bits(keys[left], level, size)
-        present = np.ones(len(left), bool)
-        for place in places:
-            present &= (filter_bits[segment[left], place >> np.uint64(3)] >> (np.uint64(7) - (place & np.uint64(7))).astype(np.uint8)) & 1 == 1
-        left = left[present]
-        # The middle of the counts that share a level: 1, 2 to 3, 4 to 7 and so on.
-        counts[left] = (3 * 2 ** (level - 1) - 1) / 2
-        level += 1
-    return counts
-
-
-def _scores(batches, partitions: int, size: int, tokens: int, texts: int, distinct: int, model):
-    filter_bits = np.zeros((partitions, size // 8), np.uint8)
-    for segment, packed in model.value.items():
-        filter_bits[segment] = np.frombuffer(zstandard.decompress(packed), np.uint8)
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts).astype(np.int64)[place]
+    answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table([table["slice"], table["part"], pa.array([pack_numbers(a) for a in answers], pa.binary())], names=["slice", "part", "counts"])
+
+
+def _joined(answers: list[dict] | None) -> np.ndarray:
+    """The counts of all partitions' answers to a slice, in the order of the partitions."""
+    return np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(a["counts"], np.int64) for a in sorted(answers or [], key=lambda a: a["part"]))])
+
+
+def _scores(batches, partitions: int, tokens: int, texts: int, distinct: int):
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             piece = _Slice(row, partitions)
             totals = np.zeros(len(piece.hashes), np.int64)
-            if answers := row["answers"]:
-                totals[piece.by_partition] = np.concatenate([unpack_numbers(a["counts"], np.int64) for a in sorted(answers, key=lambda a: a["part"])])
+            totals[piece.by_partition] = _joined(row["word_counts"])
             hashes, ends, owner = piece.bigrams()
             count = np.insert(totals[piece.codes], piece.starts[1:], texts)
             before = np.concatenate([[texts], count[:-1]])
             single = (count + 1) / (tokens + distinct + 1)
-            together, place = np.unique(hashes, return_inverse=True)
-            pair = np.minimum(estimated_counts(filter_bits, together)[place], before)
+            place = np.unique(hashes, return_inverse=True)[1]
+            pair = np.minimum(_joined(row["bigram_counts"])[place], before)
             smoothed = (pair + SMOOTHING * single) / (before + SMOOTHING)
             total = lambda values: np.bincount(owner, values, len(ends))
             columns = [
@@ -208,7 +181,7 @@ def _scores(batches, partitions: int, size: int, tokens: int, texts: int, distin
             yield pa.RecordBatch.from_arrays(columns, names=_names(SCORES))
 
 
-def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every whole text of ``documents`` by a model of those rows for which ``held_out`` is not true.
 
     Returns per row ``doc_id, held_out, n_tokens`` (words and one end),
@@ -229,12 +202,9 @@ def score_documents(documents: DataFrame, held_out: Column, filter_bytes: int =
     answers, _ = save_scratch(sent.groupBy("part").applyInArrow(_totals, "slice bigint, part bigint, counts binary, known bigint"), "word-counts")
     distinct = (answers.agg(F.sum("known")).first()[0] or 0) + (training > 0)
 
-    size = max(64, filter_bytes // partitions) * 8
-    counted = slices.mapInArrow(functools.partial(_bigram_counts, partitions=partitions), "segment bigint, keys binary, counts binary")
-    segments = counted.groupBy("segment").applyInArrow(lambda table: _filter_segment(table, size), "segment bigint, bits binary")
-    # Bounded by filter_bytes; compressed, as much of it is empty for a small corpus.
-    model = spark.sparkContext.broadcast({row["segment"]: bytes(row["bits"]) for row in segments.collect()})
+    counted = slices.mapInArrow(functools.partial(_bigrams, partitions=partitions), "part bigint, slice bigint, keys binary, counts binary")
+    pairs, _ = save_scratch(counted.groupBy("part").applyInArrow(_bigram_totals, "slice bigint, part bigint, counts binary"), "bigram-counts")
 
-    by_slice = answers.groupBy("slice").agg(F.collect_list(F.struct("part", "counts")).alias("answers"))
-    score = functools.partial(_scores, partitions=partitions, size=size, tokens=tokens, texts=training, distinct=distinct, model=model)
-    return slices.join(by_slice, "slice", "left").mapInArrow(score, SCORES)
+    by_slice = lambda found, name: found.groupBy("slice").agg(F.collect_list(F.struct("part", "counts")).alias(name))
+    answered = slices.join(by_slice(answers, "word_counts"), "slice", "left").join(by_slice(pairs, "bigram_counts"), "slice", "left")
+    return answered.mapInArrow(functools.partial(_scores, partitions=partitions, tokens=tokens, texts=training, distinct=distinct), SCORES)
