@@ -24,6 +24,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ KEPT_BITS = 2
 MISSED = 1e-6
 #: Documents on each side of a comparison in one task.
 BLOCK = 400
-SKETCH = "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, bits array<bigint>"
+SKETCH = "row bigint, doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, bands array<bigint>, bits array<bigint>"
 
 
 def band_count(percent: int) -> int:
@@ -74,6 +75,7 @@ def minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
 def _sketches(batches, length: int, bands: int):
     factors = odd_constants(bands * ROWS, 11).astype(np.uint32)
     weights, offsets = odd_constants(ROWS, 12), odd_constants(bands, 13)
+    row = TaskContext.get().partitionId() << 33
     for part in text_slices(batches):
         sets = shingle_sets(part.column("text"), length)
         keys, bits = [], []
@@ -89,14 +91,17 @@ def _sketches(batches, length: int, bands: int):
             bits.append(np.concatenate(planes))
         yield pa.RecordBatch.from_arrays(
             [
-                part.column("doc_id").cast(pa.int64()),
+                pa.array(range(row, row + len(sets)), pa.int64()),
+                part.column("doc_id"),
+                part.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array(keys, pa.list_(pa.int64())),
                 pa.array(bits, pa.list_(pa.int64())),
             ],
-            names=["doc_id", "n_shingles", "digest", "bands", "bits"],
+            names=["row", "doc_id", "text_hash", "n_shingles", "digest", "bands", "bits"],
         )
+        row += len(sets)
 
 
 def estimated_similarity(left: Column, right: Column, hashes: int) -> Column:
@@ -136,15 +141,15 @@ def _confirmed(batches, length: int, percent: int):
 
 def confirm(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The candidate pairs ``(a, b)`` whose full shingle sets reach the threshold."""
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left_text"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right_text"))
+    left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("left_text"))
+    right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("right_text"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "left_text", "right_text")
     return both.mapInArrow(functools.partial(_confirmed, length=length, percent=percent), "a bigint, b bigint")
 
 
 def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) -> pa.Table:
     """Links between different components: across two blocks, or within one."""
-    ids, components, block = (table[c].to_numpy() for c in ("doc_id", "component", "block"))
+    ids, components, block = (table[c].to_numpy() for c in ("set_id", "component", "block"))
     bits = np.array(table["bits"].to_pylist(), np.int64).view(np.uint64).reshape(len(ids), KEPT_BITS, -1)
     sets = shingle_sets(table["text"].combine_chunks(), length)
     sizes = np.array([len(s) for s in sets])
@@ -164,20 +169,20 @@ def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) ->
 
 
 def links_in_families(unsettled: DataFrame, details: DataFrame, length: int, percent: int, hashes: int) -> DataFrame:
-    """Links between documents of different components that share a bucket.
+    """Links between sets of different components that share a bucket.
 
-    ``unsettled`` has ``doc_id, hub, component``, ``details`` the text and
-    bits. Documents connected by shared buckets form a family, which is cut
+    ``unsettled`` has ``set_id, hub, component``, ``details`` the text and
+    bits. Sets connected by shared buckets form a family, which is cut
     into blocks; every two blocks of a family meet in one task.
     """
-    families = connected_components(unsettled, "doc_id", "hub").toDF("doc_id", "family")
-    members, _ = save_scratch(unsettled.select("doc_id", "component").distinct().join(families, "doc_id"), "families")
+    families = connected_components(unsettled, "set_id", "hub").toDF("set_id", "family")
+    members, _ = save_scratch(unsettled.select("set_id", "component").distinct().join(families, "set_id"), "families")
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "family").join(details, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    dealt = members.join(blocks, "family").join(details, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     keys = [F.col("family"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     compare = functools.partial(_links_of_blocks, length=length, percent=percent, hashes=hashes)
-    rows = met.select(*keys, "doc_id", "component", "block", "bits", "text")
+    rows = met.select(*keys, "set_id", "component", "block", "bits", "text")
     return rows.groupBy("family", "low", "high").applyInArrow(lambda table: compare(table), "a bigint, b bigint")
 
 
@@ -188,44 +193,57 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     ``documents``. A component is named after its smallest ``doc_id``, the
     one that is kept. Letters A to Z count in either case. Null and empty
     texts have no shingles and link with nothing, and so do rows without a
-    ``doc_id``; both are kept. Rows that share a ``doc_id`` share a
-    component. Other columns are ignored.
+    ``doc_id``; both are kept. Rows that share a ``doc_id`` are one document:
+    they share a component, with the near copies of each of their texts.
+    Other columns are ignored.
     """
     bands = band_count(percent)
     estimate = functools.partial(estimated_similarity, hashes=bands * ROWS)
     least = least_estimate(percent, bands * ROWS)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketches, _ = save_scratch(texts.mapInArrow(functools.partial(_sketches, length=length, bands=bands), SKETCH), "sketches")
 
     usable = sketches.filter("doc_id is not null and n_shingles > 0")
-    first = usable.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    # One row per class of equal sets: the sketch of its smallest document.
-    classes = usable.join(first, F.col("class_id") == F.col("doc_id"), "left_semi").dropDuplicates(["doc_id"])
-    members = classes.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared, _ = save_scratch(members.join(buckets, "band").select("band", "doc_id", "hub"), "bands")
-    bits, _ = save_scratch(classes.select("doc_id", "bits").join(shared, "doc_id", "left_semi"), "bits")
+    # A class of equal sets is compared by the sketch and text of one of its rows, and linked by its smallest document.
+    first = usable.groupBy("digest").agg(F.min("row").alias("set_id"), F.min("doc_id").alias("class_id"))
+    classes = usable.join(first.select("set_id", "class_id"), F.col("set_id") == F.col("row"))
+    members = classes.select("set_id", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared, _ = save_scratch(members.join(buckets, "band").select("band", "set_id", "hub"), "bands")
+    compared = classes.select("set_id", "class_id", "doc_id", "text_hash", "bits").join(shared, "set_id", "left_semi")
+    sets, _ = save_scratch(compared, "sets")
+    bits = sets.select("set_id", "bits")
 
     def alike(pairs: DataFrame) -> DataFrame:
         left, right = bits.toDF("a", "left_bits"), bits.toDF("b", "right_bits")
         scored = pairs.join(left, "a").join(right, "b")
         return scored.filter(estimate(F.col("left_bits"), F.col("right_bits")) >= least).select("a", "b")
 
-    to_hubs, _ = save_scratch(alike(shared.filter("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()), "pairs")
-    candidates, _ = save_scratch(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    to_hubs, _ = save_scratch(alike(shared.filter("set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()), "pairs")
+    chosen = texts.join(sets.select("set_id", "doc_id", "text_hash"), ["doc_id", "text_hash"]).select("set_id", "text")
+    candidates, _ = save_scratch(chosen.dropDuplicates(["set_id"]), "texts")
     links, _ = save_scratch(confirm(to_hubs, candidates, length, percent), "links")
 
-    joined = connected_components(links, "a", "b").toDF("doc_id", "component")
-    placed = shared.join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    joined = connected_components(links, "a", "b").toDF("set_id", "component")
+    placed = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    unsettled, _ = save_scratch(placed.join(mixed.select("band"), "band", "left_semi").select("doc_id", "hub", "component").distinct(), "unsettled")
-    all_links = links.unionByName(links_in_families(unsettled, candidates.join(bits, "doc_id"), length, percent, bands * ROWS))
-    components = connected_components(all_links, "a", "b").toDF("class_id", "component")
-
-    by_class = first.join(components, "class_id", "left").select("digest", F.coalesce("component", "class_id").alias("component"))
-    found = sketches.select("doc_id", "n_shingles", "digest").join(by_class, "digest", "left")
-    component = F.when(F.col("doc_id").isNull() | (F.col("n_shingles") == 0), F.col("doc_id")).otherwise(F.col("component"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    unsettled, _ = save_scratch(placed.join(mixed.select("band"), "band", "left_semi").select("set_id", "hub", "component").distinct(), "unsettled")
+    all_links = links.unionByName(links_in_families(unsettled, candidates.join(bits, "set_id"), length, percent, bands * ROWS))
+
+    names = sets.select("set_id", "class_id")
+    between = all_links.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b").select("left", "right")
+    repeated = sketches.filter("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    within = usable.select("doc_id", "digest").join(repeated, "doc_id").join(first, "digest").select(F.col("doc_id").alias("left"), F.col("class_id").alias("right"))
+    components = connected_components(between.unionByName(within), "left", "right").toDF("class_id", "component")
+
+    by_class = first.join(components, "class_id", "left").select("digest", F.coalesce("component", "class_id").alias("component_id"))
+    columns = ["doc_id", "n_shingles", "component_id"]
+    found = usable.join(by_class, "digest").select(columns)
+    empty = sketches.filter("doc_id is not null and n_shingles = 0").join(components.toDF("doc_id", "component"), "doc_id", "left")
+    unnamed = sketches.filter("doc_id is null").withColumn("component_id", F.col("doc_id"))
+    rows = found.unionByName(empty.withColumn("component_id", F.coalesce("component", "doc_id")).select(columns)).unionByName(unnamed.select(columns))
+    return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def without_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
