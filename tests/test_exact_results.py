@@ -42,6 +42,21 @@ def test_no_credit_without_purchases(spark):
     assert [r.attributed_conversions for r in found] == [0.0] * len(found)
 
 
+def test_credit_of_channels_that_lead_to_each_other(spark):
+    paths = {"1.1": ("a", "b", "buys"), "1.2": ("a",), "1.3": ("b", "buys"), "1.4": ("a", "b", "a")}
+    rows = []
+    for user, path in paths.items():
+        visits = [c for c in path if c != "buys"]
+        rows += [event("page_view", 10 * i + 1, user=user, sid=i + 1, source=c, medium="m") for i, c in enumerate(visits)]
+        if path[-1] == "buys":
+            rows.append(event("purchase", 10 * len(visits), user=user, sid=len(visits), source=visits[-1], medium="m"))
+    found = models.markov_channel_attribution(frame(spark, rows))
+    credit = {r.channel: (r.removal_effect, r.attributed_conversions) for r in found.collect()}
+    assert credit == {"a / m": pytest.approx((2 / 3, 0.8)), "b / m": pytest.approx((1.0, 1.2))}
+    # No task may hold the whole chain, as channels are free text.
+    assert "FlatMapGroups" not in found._jdf.queryExecution().toString()
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     others = spark.createDataFrame([(900, 901), (901, 900), (950, 950), (None, 3)], "a long, b long")
