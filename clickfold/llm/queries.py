@@ -12,13 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.llm import credentials, language_model, mixing, near_duplicates, passages, pieces, quality, token_files, vectors
+from clickfold.llm import credentials, language_model, mixing, near_duplicates, packing, passages, pieces, quality, token_files, vectors
 from clickfold.sources.storage import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 2
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PACKED_END_ID = 1
 
 
 def tokenizer_file(name: str) -> str:
@@ -96,3 +98,9 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents by a model of six sevenths of them, chosen by a checksum of their ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_documents(_documents(spark, root), held_out)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of a document lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces_found = packing.pack_documents(_documents(spark, root), tokenizer_file(BYTE_TOKENIZER), PACKED_END_ID)
+    return pieces_found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
