@@ -12,14 +12,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfold.operators import audience, audits, funnel, graphs, journeys, models, products, revenue, search, sessions, usage
-from clickfold.plans import ingest, tables, views
+from clickfold.operators import audience, audits, baskets, funnel, graphs, journeys, models, products, revenue, search, sessions, usage
+from clickfold.plans import clean_events, ingest, session_updates, tables, views
+from clickfold.sources.events import between_days
 from clickfold.streaming import intraday
 
 DASHBOARD_START = "20260901"
 DASHBOARD_END = "20261129"
 REPORT_DAY = "20261015"
 JOURNEY_AS_OF = dt.date(2026, 11, 20)
+LOADED_UNTIL = "20261122"
 USAGE_AS_OF = dt.datetime(2026, 11, 30, 12, 0, tzinfo=dt.timezone.utc)
 
 
@@ -369,3 +371,34 @@ def sampled_session_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_holdout_accuracy(tables.events(spark, root))
+
+
+def co_purchased_items(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.co_purchased_items(tables.events(spark, root))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.product_sales(tables.events(spark, root))
+
+
+def open_cart_items(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.open_cart_items(tables.events(spark, root))
+
+
+def tracking_break_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return audits.tracking_break_alerts(tables.events(spark, root))
+
+
+def channel_path_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.channel_path_lengths(tables.events(spark, root))
+
+
+def session_table_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Load the shards up to ``LOADED_UNTIL``, then bring the session table up to date with all later ones."""
+    events, table = tables.events(spark, root), _table(spark, root, "session_updates")
+    session_updates.load_sessions(between_days(events, None, LOADED_UNTIL), table)
+    return session_updates.load_sessions(events.filter(events.table_suffix > LOADED_UNTIL), table)
+
+
+def clean_event_table(spark: SparkSession, root: str) -> DataFrame:
+    return clean_events.write_clean_events(tables.events(spark, root), _table(spark, root, "clean_events"))

@@ -29,6 +29,15 @@ def path_missing(spark: SparkSession, path: str) -> bool:
     return not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not file_system.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path) if status.isDirectory()]
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a named table this library maintains."""
     return f"{shared_dir(spark)}/clickfold/tables/{name}"
