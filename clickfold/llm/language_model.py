@@ -1,15 +1,19 @@
-"""A word bigram model of the corpus, with counts that stay spread over the cluster.
+"""A word bigram model of the corpus, its counts held in a log-frequency Bloom filter.
 
 A text's probability is that of its words and an end, each given the word
-before. Words and bigrams are counted over the whole training part, and no
-worker holds more than a share of either table, so scores mean the same
-whatever the size of the corpus.
-
-The corpus is read once and kept as slices of numbered words. Each slice
-sends its distinct words to the partitions of a hash, which add up their
-counts and answer with the totals, so only a slice's own vocabulary is ever
-looked up, and frequent words are summed before they travel. Bigrams are
-counted and looked up in the same way, by their hashes.
+before. Words are counted exactly. Of a bigram's count only the level is kept,
+a rounded logarithm: the filter holds the pair (bigram, l) for every level l
+up to that of its count, and a reader probes level after level until one is
+missing. See ``count_filter`` for the rounding and the error.
+
+The filter has a fixed number of bits per entry, so scores mean the same
+whatever the size of the corpus. It is cut into segments by the bigrams'
+hashes. A filter of up to ``BROADCAST_BYTES`` is sent to every worker. A
+larger one stays spread over the cluster, and the texts' bigrams travel to
+the segments instead; both ways give the same scores.
+
+The corpus is read once and kept as slices of numbered words, so everything is
+counted and looked up once per distinct word or bigram of a slice.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickfold.llm import count_filter
 from clickfold.llm.words import (
     numbered_words,
     pack_numbers,
@@ -33,12 +38,14 @@ from clickfold.llm.words import (
     unpack_numbers,
     word_hashes,
 )
-from clickfold.sources.storage import save_scratch
+from clickfold.sources.storage import remove_scratch, save_scratch
 
 #: Weight of the single-word model in a word's probability, as a number of observations.
 SMOOTHING = 4.0
-#: Slices for each partition of the vocabulary and of the bigrams.
-SLICES_TOGETHER = 2
+#: Training tokens per segment of the filter, which bounds the distinct bigrams that one task holds.
+SEGMENT_TOKENS = 4_000_000
+#: Largest filter that is sent to every worker.
+BROADCAST_BYTES = 64_000_000
 
 SLICES = "slice bigint, doc_ids array<bigint>, held array<boolean>, starts binary, codes binary, sizes binary, words binary, tokens bigint, texts bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -67,15 +74,13 @@ def _slices(batches):
 
 
 class _Slice:
-    """A slice of the corpus: texts of numbered words, with hashes and partition of each distinct word."""
+    """A slice of the corpus: texts of numbered words, with a hash of each distinct word."""
 
-    def __init__(self, row: dict, partitions: int):
+    def __init__(self, row: dict):
         self.number, self.doc_ids, self.held = row["slice"], row["doc_ids"], np.array(row["held"], bool)
         self.starts, self.codes = unpack_numbers(row["starts"], np.int64), unpack_numbers(row["codes"], np.int32)
         self.vocabulary = strings_of(unpack_numbers(row["sizes"], np.int32), zstandard.decompress(row["words"]))
         self.hashes = word_hashes(self.vocabulary)
-        self.partition = (scramble(self.hashes) % np.uint64(partitions)).astype(np.int64)
-        self.by_partition = np.argsort(self.partition, kind="stable")
 
     def bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash of each token with the one before, over all texts with their ends; the place of each end, and each token's text."""
@@ -86,102 +91,111 @@ class _Slice:
         return scramble(before * np.uint64(0x9E3779B97F4A7C15) + after), ends, np.repeat(np.arange(len(sizes)), sizes)
 
 
-def _rows(batches, partitions: int):
+def _rows(batches):
     for batch in batches:
         for i in range(batch.num_rows):
-            yield _Slice(batch.slice(i, 1).to_pylist()[0], partitions)
+            row = batch.slice(i, 1).to_pylist()[0]
+            yield row, _Slice(row)
 
 
-def _vocabularies(batches, partitions: int):
-    """Per partition of the vocabulary: the slice's words in it and how often its training texts have them."""
-    for piece in _rows(batches, partitions):
+def _words(batches):
+    """Each distinct word of a slice, and how often the slice's training texts have it."""
+    for _, piece in _rows(batches):
         training = np.repeat(~piece.held, np.diff(piece.starts))
-        counts = np.bincount(piece.codes[training], minlength=len(piece.hashes))[piece.by_partition]
-        offsets, data = string_bytes(piece.vocabulary.take(pa.array(piece.by_partition)))
-        bounds = np.searchsorted(piece.partition[piece.by_partition], np.arange(partitions + 1))
-        rows = [
-            (p, piece.number, zstandard.compress(data[int(offsets[a]) : int(offsets[b])], 3), pack_numbers(np.diff(offsets[a : b + 1]).astype(np.int32)), pack_numbers(counts[a:b]))
-            for p, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
-            if b > a
-        ]
-        if rows:
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "slice", "words", "sizes", "counts"])
+        counts = np.bincount(piece.codes[training], minlength=len(piece.hashes))
+        columns = [np.full(len(counts), piece.number), np.arange(len(counts)), piece.vocabulary.cast(pa.string()), counts]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slice", "code", "word", "count"])
 
 
-def _totals(table: pa.Table) -> pa.Table:
-    """Add up the counts of one partition's words and answer every slice in the order of its words."""
-    rows = table.to_pylist()
-    sizes = [unpack_numbers(r["sizes"], np.int32) for r in rows]
-    codes = strings_of(np.concatenate(sizes), b"".join(zstandard.decompress(r["words"]) for r in rows)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, np.concatenate([unpack_numbers(r["counts"], np.int64) for r in rows])).astype(np.int64)
-    answers = np.split(totals[codes], np.cumsum([len(s) for s in sizes])[:-1])
-    known = [int((totals > 0).sum())] + [0] * (len(rows) - 1)
-    return pa.table([table["slice"], table["part"], pa.array([pack_numbers(a) for a in answers], pa.binary()), pa.array(known)], names=["slice", "part", "counts", "known"])
+def _segments(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of each hash, which grows with the hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
-def _bigrams(batches, partitions: int):
-    """Per partition of the bigrams: the slice's distinct ones in it and how often its training texts have them.
-
-    The partition grows with the hash. In it, the hash's low 32 bits stand for
-    the bigram; as partitions hold about a million bigrams in a corpus of any
-    size, an unseen one is taken for another with a chance of about 1 in 4000.
-    """
-    for piece in _rows(batches, partitions):
+def _bigrams(batches, segments: int):
+    """Each distinct bigram of a slice's training texts, and how often they have it."""
+    for _, piece in _rows(batches):
         hashes, _, owner = piece.bigrams()
-        distinct, place = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(place[~piece.held[owner]], minlength=len(distinct)).astype(np.uint32)
-        part = ((distinct >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int64)
-        keys, bounds = distinct.astype(np.uint32), np.searchsorted(part, np.arange(partitions + 1))
-        rows = [(p, piece.number, pack_numbers(keys[a:b]), pack_numbers(counts[a:b])) for p, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
-        if rows:
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "slice", "keys", "counts"])
+        distinct, counts = np.unique(hashes[~piece.held[owner]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (_segments(distinct, segments), distinct.view(np.int64), counts)], names=["segment", "bigram", "count"])
 
 
-def _bigram_totals(table: pa.Table) -> pa.Table:
-    """Add up the counts of one partition's bigrams and answer every slice in the order of its bigrams."""
-    keys = [unpack_numbers(k, np.uint32) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([unpack_numbers(c, np.uint32) for c in table["counts"].to_pylist()])
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts).astype(np.int64)[place]
-    answers = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-    return pa.table([table["slice"], table["part"], pa.array([pack_numbers(a) for a in answers], pa.binary())], names=["slice", "part", "counts"])
-
-
-def _joined(answers: list[dict] | None) -> np.ndarray:
-    """The counts of all partitions' answers to a slice, in the order of the partitions."""
-    return np.concatenate([np.zeros(0, np.int64), *(unpack_numbers(a["counts"], np.int64) for a in sorted(answers or [], key=lambda a: a["part"]))])
+def _filters(batches):
+    """The filter of each segment; a task gets one segment, or few."""
+    parts: dict[int, list] = {}
+    for batch in batches:
+        segment = batch.column("segment").to_numpy()
+        for number in np.unique(segment).tolist():
+            chosen = segment == number
+            parts.setdefault(number, []).append((batch.column("bigram").to_numpy()[chosen].view(np.uint64), count_filter.level_of(batch.column("count").to_numpy()[chosen])))
+    for number, found in parts.items():
+        hashes, levels = (np.concatenate(x) for x in zip(*found))
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([count_filter.build(hashes, levels)], pa.binary())], names=["segment", "filter"])
+
+
+def _asked(batches, segments: int):
+    """The distinct bigrams of a slice, a row for each segment that can have them."""
+    for _, piece in _rows(batches):
+        distinct = np.unique(piece.bigrams()[0])
+        part = _segments(distinct, segments)
+        cuts = np.flatnonzero(np.concatenate([[True], np.diff(part) != 0, [True]]))
+        bigrams = [distinct[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+        columns = [pa.array(part[cuts[:-1]]), pa.array(np.full(len(bigrams), piece.number)), pa.array(bigrams, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["segment", "slice", "data"])
+
+
+def _answered(batches):
+    """Rows come sorted by segment, its filter before what is asked of it; only the filter is held."""
+    current = b""
+    for batch in batches:
+        answers = []
+        for number, data in zip(batch.column("slice").to_pylist(), batch.column("data")):
+            if number is None:
+                current = data.as_py()
+            else:
+                answers.append(count_filter.probe(current, np.frombuffer(data.as_buffer(), np.uint64)).tobytes())
+        asked = batch.filter(batch.column("slice").is_valid())
+        yield pa.RecordBatch.from_arrays([asked.column("slice"), asked.column("segment"), pa.array(answers, pa.binary())], names=["slice", "segment", "levels"])
+
+
+def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int, bytes]) -> np.ndarray:
+    """Levels of a slice's distinct bigrams: as answered by the segments, else by probing the filters that this worker has."""
+    if answers:
+        return np.frombuffer(b"".join(a["levels"] for a in sorted(answers, key=lambda a: a["segment"])), np.uint8)
+    levels = np.zeros(len(distinct), np.uint8)
+    part = _segments(distinct, max(filters, default=0) + 1) if filters else distinct
+    for number, data in filters.items():
+        a, b = np.searchsorted(part, [number, number + 1])
+        levels[a:b] = count_filter.probe(data, distinct[a:b])
+    return levels
+
+
+def _scores(batches, sent, tokens: int, texts: int, distinct: int):
+    for row, piece in _rows(batches):
+        totals = np.zeros(len(piece.hashes), np.int64)
+        for word in row["word_counts"] or []:
+            totals[word["code"]] = word["total"]
+        hashes, ends, owner = piece.bigrams()
+        count = np.insert(totals[piece.codes], piece.starts[1:], texts)
+        before = np.concatenate([[texts], count[:-1]])
+        single = (count + 1) / (tokens + distinct + 1)
+        bigrams, place = np.unique(hashes, return_inverse=True)
+        pair = count_filter.COUNTS[_levels(bigrams, row.get("answers"), sent.value if sent else {})][place]
+        smoothed = (np.minimum(pair, before) + SMOOTHING * single) / (before + SMOOTHING)
+        total = lambda values: np.bincount(owner, values, len(ends))
+        columns = [
+            pa.array(piece.doc_ids, pa.int64()),
+            pa.array(piece.held),
+            pa.array(np.diff(piece.starts) + 1),
+            pa.array(total(count > 0).astype(np.int64)),
+            pa.array(np.full(len(ends), tokens)),
+            pa.array(total(np.log10(single))),
+            pa.array(total(np.log10(smoothed))),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=_names(SCORES))
 
 
-def _scores(batches, partitions: int, tokens: int, texts: int, distinct: int):
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            piece = _Slice(row, partitions)
-            totals = np.zeros(len(piece.hashes), np.int64)
-            totals[piece.by_partition] = _joined(row["word_counts"])
-            hashes, ends, owner = piece.bigrams()
-            count = np.insert(totals[piece.codes], piece.starts[1:], texts)
-            before = np.concatenate([[texts], count[:-1]])
-            single = (count + 1) / (tokens + distinct + 1)
-            place = np.unique(hashes, return_inverse=True)[1]
-            pair = np.minimum(_joined(row["bigram_counts"])[place], before)
-            smoothed = (pair + SMOOTHING * single) / (before + SMOOTHING)
-            total = lambda values: np.bincount(owner, values, len(ends))
-            columns = [
-                pa.array(piece.doc_ids, pa.int64()),
-                pa.array(piece.held),
-                pa.array(np.diff(piece.starts) + 1),
-                pa.array(total(count > 0).astype(np.int64)),
-                pa.array(np.full(len(ends), tokens)),
-                pa.array(total(np.log10(single))),
-                pa.array(total(np.log10(smoothed))),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=_names(SCORES))
-
-
-def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int = BROADCAST_BYTES, segment_tokens: int = SEGMENT_TOKENS) -> DataFrame:
     """Score every whole text of ``documents`` by a model of those rows for which ``held_out`` is not true.
 
     Returns per row ``doc_id, held_out, n_tokens`` (words and one end),
@@ -195,16 +209,28 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     held = F.coalesce(held_out, F.lit(False)).alias("held")
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), held)
     slices, _ = save_scratch(texts.mapInArrow(_slices, SLICES), "slices")
-    count, tokens, training = slices.agg(F.count(F.lit(1)), F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("texts"), F.lit(0))).first()
-    partitions = max(1, -(-count // SLICES_TOGETHER))
-
-    sent = slices.mapInArrow(functools.partial(_vocabularies, partitions=partitions), "part bigint, slice bigint, words binary, sizes binary, counts binary")
-    answers, _ = save_scratch(sent.groupBy("part").applyInArrow(_totals, "slice bigint, part bigint, counts binary, known bigint"), "word-counts")
-    distinct = (answers.agg(F.sum("known")).first()[0] or 0) + (training > 0)
-
-    counted = slices.mapInArrow(functools.partial(_bigrams, partitions=partitions), "part bigint, slice bigint, keys binary, counts binary")
-    pairs, _ = save_scratch(counted.groupBy("part").applyInArrow(_bigram_totals, "slice bigint, part bigint, counts binary"), "bigram-counts")
-
-    by_slice = lambda found, name: found.groupBy("slice").agg(F.collect_list(F.struct("part", "counts")).alias(name))
-    answered = slices.join(by_slice(answers, "word_counts"), "slice", "left").join(by_slice(pairs, "bigram_counts"), "slice", "left")
-    return answered.mapInArrow(functools.partial(_scores, partitions=partitions, tokens=tokens, texts=training, distinct=distinct), SCORES)
+    tokens, training = slices.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("texts"), F.lit(0))).first()
+
+    words = slices.mapInArrow(_words, "slice bigint, code bigint, word string, count bigint")
+    # Written before it is joined, so that a word which every slice has can be split over tasks.
+    totals, _ = save_scratch(words.groupBy("word").agg(F.sum("count").alias("total")), "word-counts")
+    distinct = totals.filter("total > 0").count() + (training > 0)
+    known = words.join(totals, "word").groupBy("slice").agg(F.collect_list(F.struct("code", "total")).alias("word_counts"))
+
+    segments = max(1, -(-tokens // segment_tokens))
+    counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigram bigint, count bigint")
+    bigrams = counted.groupBy("segment", "bigram").agg(F.sum("count").alias("count"))
+    filters, path = save_scratch(bigrams.repartitionById(segments, F.col("segment").cast("int")).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
+    size = filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
+
+    answered, sent = slices.join(known, "slice", "left"), None
+    if size <= broadcast_bytes:
+        sent = spark.sparkContext.broadcast({row.segment: bytes(row.filter) for row in filters.collect()})
+        remove_scratch(spark, path)
+    else:
+        asked = slices.mapInArrow(functools.partial(_asked, segments=segments), "segment bigint, slice bigint, data binary")
+        held_filters = filters.select("segment", F.lit(None).cast("bigint").alias("slice"), F.col("filter").alias("data"))
+        dealt = held_filters.unionByName(asked).repartitionById(segments, F.col("segment").cast("int")).sortWithinPartitions("segment", F.col("slice").asc_nulls_first())
+        levels = dealt.mapInArrow(_answered, "slice bigint, segment bigint, levels binary")
+        answered = answered.join(levels.groupBy("slice").agg(F.collect_list(F.struct("segment", "levels")).alias("answers")), "slice", "left")
+    return answered.mapInArrow(functools.partial(_scores, sent=sent, tokens=tokens, texts=training, distinct=distinct), SCORES)
