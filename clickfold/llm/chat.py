@@ -2,11 +2,11 @@
 
 The grammar: a user's turn is ``[INST] text [/INST]``, an assistant's is a
 space, the text and ``</s>``, any other role's is ``[ROLE name] text
-[/ROLE]``. A conversation starts with ``<s>``. Every rendered conversation is
-parsed again; if the turns that come back differ from the source, a text
-held a control string, and the texts are escaped: a backslash goes behind
-the first character of each control string, and one more where backslashes
-already stand there. Reading removes one of them, so escaping is reversible.
+[/ROLE]``. A conversation starts with ``<s>``. Control strings inside texts
+are escaped, so that a tokenizer never takes them for marks: a backslash goes
+behind their first character, and one more where backslashes already stand
+there. Reading removes one of them, so escaping is reversible. Every
+rendered conversation is parsed again and compared with its source.
 """
 
 from __future__ import annotations
@@ -81,12 +81,10 @@ def _reads_back(formatted: str, turns: list[Turn]) -> bool:
 
 
 def format_turns(turns: list[Turn]) -> tuple[str, list[Span]]:
-    """Render turns, escaping their texts if the plain rendering does not read back as the same turns."""
-    formatted, loss = _render(turns)
+    """Render turns with escaped texts, and prove that the rendering reads back as the same turns."""
+    formatted, loss = _render([(role, escape(text)) for role, text in turns])
     if not _reads_back(formatted, turns):
-        formatted, loss = _render([(role, escape(text)) for role, text in turns])
-        if not _reads_back(formatted, turns):
-            raise ValueError("a conversation cannot be read back from its formatted text")
+        raise ValueError("a conversation cannot be read back from its formatted text")
     return formatted, loss
 
 
