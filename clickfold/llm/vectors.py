@@ -29,7 +29,9 @@ FOUND = "vec_id bigint, links bigint, joined array<bigint>"
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    values = pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64, copy=True)
+    # First by the largest component, whose square could be too large or too small for a double.
+    values /= np.abs(values).max(axis=1, keepdims=True)
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
