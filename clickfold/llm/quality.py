@@ -32,7 +32,7 @@ LEAST_WORDS = 20
 MOST_REPEATED = 30
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Largest value of each statistic that is told apart, the grid's step, and the least standard deviation assumed.
+#: Largest value of each statistic that has a grid cell of its own, the grid's step, and the least standard deviation assumed.
 #: The last keeps a group in which nearly all texts have no symbols from rejecting a text with one.
 LIMITS = (5.0, 6.0, 5.0, 5.0)
 STEPS = (0.05, 0.25, 0.25, 0.25)
@@ -110,7 +110,7 @@ def row_key() -> Column:
 def _vector() -> list[Column]:
     per_hundred = lambda c: F.log1p(100 * F.col(c) / F.col("n_words"))
     values = [F.log(F.col("word_chars") / F.col("n_words")), per_hundred("n_symbols"), per_hundred("n_dup_lines"), per_hundred("n_repeat_words")]
-    return [F.least(v, F.lit(limit)) for v, limit in zip(values, LIMITS)]
+    return values
 
 
 def core_estimate(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +172,7 @@ def judged_documents(documents: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     statistics, _ = save_scratch(document_statistics(documents).withColumn("base_failed", failed), "statistics")
     usable = statistics.filter("not base_failed").select("lang", "source", *(v.alias(f"v{i}") for i, v in enumerate(_vector())))
-    cell = [F.floor(F.col(f"v{i}") / step).alias(f"c{i}") for i, step in enumerate(STEPS)]
+    cell = [F.floor(F.least(F.col(f"v{i}"), F.lit(limit)) / step).alias(f"c{i}") for i, (step, limit) in enumerate(zip(STEPS, LIMITS))]
     cells = usable.groupBy("lang", "source", *cell).agg(F.count(F.lit(1)).alias("count"), *(F.avg(f"v{i}").alias(f"m{i}") for i in range(4)))
     groups, _ = save_scratch(
         cells.groupBy("lang", "source").applyInPandas(_fitted, "lang string, source string, mean array<double>, inverse array<double>"), "groups"
@@ -187,6 +187,11 @@ def judged_documents(documents: DataFrame) -> DataFrame:
 
 
 def passing_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that ``judged_documents`` keeps, with all their columns."""
+    """The rows of ``documents`` that ``judged_documents`` keeps, with all their columns, whatever their names.
+
+    Rows without an id, language or source and repeated rows are judged like any other; null and empty texts go.
+    """
     passed = judged_documents(documents).filter("kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).distinct()
-    return documents.join(passed, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")), "left_semi")
+    # The row travels as one value, so that no name of its columns can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), row_key().alias("row_key"))
+    return rows.join(passed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row_key") == F.col("_key")), "left_semi").select("row.*")
