@@ -63,7 +63,7 @@ def source_targets(sources: DataFrame, share: float, repeats: float) -> DataFram
     left = F.sum("source_size").over(everything) * share - (F.sum("most").over(later) - F.col("most"))
     weights = F.sum("weight").over(everything) - (F.sum("weight").over(later) - F.col("weight"))
     level = sources.withColumn("most", most).withColumn("fills", most / F.col("weight")).withColumn("level", left / weights)
-    open_level = F.min(F.when(F.col("fills") > F.col("level"), F.struct("fills", "level"))).over(everything)["level"]
+    open_level = F.min(F.when(F.col("fills") > F.col("level"), F.struct("fills", "source_no", "level"))).over(everything)["level"]
     return level.withColumn("target", F.least("most", F.col("weight") * F.coalesce(open_level, F.lit(float("inf"))))).drop("most", "fills", "level")
 
 
@@ -159,5 +159,7 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     placed = mix.documents.filter("size > 0").withColumn("block", middle).join(uses, ["source_no", "block"])
     wordless = mix.documents.filter("size = 0").select("doc_id", "row_key", F.lit(1).cast("bigint").alias("uses"))
     copies = placed.select("doc_id", "row_key", "uses").unionByName(wordless).groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key")).agg(F.max("uses").alias("_uses"))
-    used = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (row_key() == F.col("_key")))
-    return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select(*documents.columns)
+    # The row travels as one value, so that no name of its columns can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), row_key().alias("row_key"))
+    used = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row_key") == F.col("_key")))
+    return used.select("row", F.explode(F.sequence(F.lit(1), F.col("_uses")))).select("row.*")
