@@ -3,9 +3,10 @@
 Alternates two steps until the edges stop changing. The large-star step links
 every neighbour that is larger than a node to the smallest node next to it;
 the small-star step does the same for the smaller neighbours. Each step is
-an aggregation and a join keyed by node: the minimum is combined before the
-shuffle and a popular node's rows can be split by adaptive execution. The
-driver receives two numbers per round.
+an aggregation and a join keyed by node. The minimum is combined before the
+shuffle and written before the join, so that the join reads both sides from
+shuffles and adaptive execution can split the rows of a popular node over
+several tasks. The driver receives two numbers per round.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ from pyspark.sql import functions as F
 from clickfold.sources.storage import remove_scratch, save_scratch
 
 
-def _linked_to_smallest(edges: DataFrame) -> DataFrame:
-    """Rows (u, v, m) of a list of directed edges u -> v, with m the smallest of u and its neighbours."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+def _linked_to_smallest(edges: DataFrame, made: list[str]) -> DataFrame:
+    """Rows (u, v, m) of a list of directed edges u -> v, with m the smallest of u and its neighbours.
+
+    The folder of the minima is added to ``made``.
+    """
+    smallest, path = save_scratch(edges.groupBy("u").agg(F.min("v").alias("m")), "smallest")
+    made.append(path)
     return edges.join(smallest, "u").select("u", "v", F.least("u", "m").alias("m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, made: list[str]) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return _linked_to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u > v").distinct()
+    return _linked_to_smallest(both, made).filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u > v").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = _linked_to_smallest(edges)
+def _small_star(edges: DataFrame, made: list[str]) -> DataFrame:
+    smallest = _linked_to_smallest(edges, made)
     own = smallest.select("u", F.col("m").alias("v"))
     others = smallest.select(F.col("v").alias("u"), F.col("m").alias("v"))
     return own.unionByName(others).filter("u > v").distinct()
@@ -52,8 +57,11 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         if state == seen or state[0] == 0:
             break
         seen = state
-        following, new_path = save_scratch(_small_star(_large_star(current)), "edges")
-        remove_scratch(spark, path)
+        # The second step reads its edges twice, so the first is written too.
+        middle, middle_path = save_scratch(_large_star(current, made := []), "edges")
+        following, new_path = save_scratch(_small_star(middle, made), "edges")
+        for old in (path, middle_path, *made):
+            remove_scratch(spark, old)
         current, path = following, new_path
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickfold.operators import funnel, products, revenue, sessions
+from clickfold.operators import components, funnel, products, revenue, sessions
 from clickfold.plans import tables
 
 
@@ -39,3 +39,23 @@ def test_core_reports_run_no_python(spark, data_dir):
     ):
         text = plan(df)
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_a_popular_node_is_split_over_tasks(spark, tmp_path):
+    """A node with nearly all edges: adaptive execution splits its rows when its neighbours are looked up."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        edges = spark.range(1, 200_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 0) as u", "xxhash64(id) as v")
+        linked = components._linked_to_smallest(edges, [])
+        linked.collect()
+        assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
