@@ -9,6 +9,10 @@ Runs with many bytes rank first, so that frequent short words rarely name a buck
 Equal packed runs of one slice of the input travel once, for the smallest
 document that has them: the others are known to be repeats at once, so a
 passage found in a third of all documents does not fill its bucket.
+A minimiser that very many different windows share, as the links at the foot
+of every page do, would fill a bucket all the same. A first pass over the texts adds up
+what each bucket would get; windows of overfull buckets are then dealt
+by a hash of all their words instead, each on its own.
 In a bucket, sorting brings equal windows together; their words are compared,
 not only their hashes.
 """
@@ -18,12 +22,13 @@ from __future__ import annotations
 import functools
 import hashlib
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.llm.words import (
@@ -45,6 +50,8 @@ WINDOW = 13
 MINIMISER = 2
 #: Text per bucket, which bounds what one group of windows takes in memory.
 BUCKET_BYTES = 3_000_000
+#: A bucket is overfull at so many times the average.
+OVERFULL = 3
 PACKED = "bucket bigint, lines binary, sizes binary, docs binary, positions binary, stops binary, checks binary"
 
 
@@ -69,25 +76,65 @@ def minimiser_ranks(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return functools.reduce(np.minimum, [rank[i : len(rank) - inner + 1 + i] for i in range(inner)])
 
 
-def _packed_runs(batches, buckets: int):
+class _Runs(NamedTuple):
+    """Stretches of neighbouring windows of a text that go to one bucket: first word, number of words and text of each."""
+
+    starts: np.ndarray
+    flat: pa.Array
+    hashes: np.ndarray
+    begin: np.ndarray
+    lengths: np.ndarray
+    owner: np.ndarray
+    bucket: np.ndarray
+
+
+def _runs(texts: pa.Array, buckets: int, overfull: np.ndarray) -> _Runs | None:
+    """The runs of the texts; None if no text is as long as a window."""
+    starts, flat = flat_words(texts)
+    inside = np.flatnonzero(inside_one_text(starts, WINDOW))
+    if not len(inside):
+        return None
+    encoded = flat.dictionary_encode()
+    hashes = word_hashes(encoded.dictionary)[encoded.indices.to_numpy()]
+    ranks = minimiser_ranks(hashes, pc.binary_length(flat).to_numpy())[inside]
+    bucket_of = lambda ranks: (scramble(ranks) % np.uint64(buckets)).astype(np.int64)
+    if len(overfull):
+        dealt_anew = np.isin(bucket_of(ranks), overfull)
+        ranks[dealt_anew] = window_hashes(hashes, WINDOW)[inside[dealt_anew]]
+    owner = np.repeat(np.arange(len(texts)), np.diff(starts))[inside]
+    first = np.flatnonzero(np.concatenate([[True], (ranks[1:] != ranks[:-1]) | (owner[1:] != owner[:-1])]))
+    lengths = np.diff(np.append(first, len(inside))) + WINDOW - 1
+    return _Runs(starts, flat, hashes, inside[first], lengths, owner[first], bucket_of(ranks[first]))
+
+
+def _bucket_words(batches, buckets: int):
+    """Words that a slice sends to each bucket, equal runs once."""
     for part in text_slices(batches, size=4_000_000):
-        starts, flat = flat_words(part.column("text"))
-        if len(flat) < WINDOW:
-            continue
-        encoded = flat.dictionary_encode()
-        hashes = word_hashes(encoded.dictionary)[encoded.indices.to_numpy()]
-        ranks = minimiser_ranks(hashes, pc.binary_length(flat).to_numpy())
-        inside = np.flatnonzero(inside_one_text(starts, WINDOW))
-        if not len(inside):
+        runs = _runs(part.column("text"), buckets, np.zeros(0, np.int64))
+        if runs:
+            total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(runs.hashes, dtype=np.uint64)])
+            _, distinct = np.unique(total[runs.begin + runs.lengths] - total[runs.begin], return_index=True)
+            found, place = np.unique(runs.bucket[distinct], return_inverse=True)
+            words = np.bincount(place, runs.lengths[distinct]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(words)], names=["bucket", "words"])
+
+
+def overfull_buckets(texts: DataFrame, buckets: int) -> np.ndarray:
+    """Buckets that would get over ``OVERFULL`` times the average; at most one in ``OVERFULL`` of them."""
+    sizes = texts.mapInArrow(functools.partial(_bucket_words, buckets=buckets), "bucket bigint, words bigint").groupBy("bucket").agg(F.sum("words").alias("words"))
+    average = F.sum("words").over(Window.partitionBy()) / F.lit(buckets)
+    return np.array([row.bucket for row in sizes.withColumn("average", average).filter(F.col("words") > OVERFULL * F.col("average")).collect()], np.int64)
+
+
+def _packed_runs(batches, buckets: int, overfull: np.ndarray):
+    for part in text_slices(batches, size=4_000_000):
+        runs = _runs(part.column("text"), buckets, overfull)
+        if not runs:
             continue
-        owner = np.repeat(np.arange(part.num_rows), np.diff(starts))[inside]
-        first = np.flatnonzero(np.concatenate([[True], (ranks[inside][1:] != ranks[inside][:-1]) | (owner[1:] != owner[:-1])]))
-        windows = np.diff(np.append(first, len(inside)))
-        begin, owner = inside[first], owner[first]
+        starts, flat, hashes, begin, lengths, owner, bucket = runs
         docs = part.column("doc_id").cast(pa.int64()).to_numpy()[owner]
-        bucket = (scramble(ranks[begin]) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((begin, docs, bucket))
-        begin, owner, docs, bucket, lengths = begin[order], owner[order], docs[order], bucket[order], windows[order] + WINDOW - 1
+        begin, owner, docs, bucket, lengths = (x[order] for x in (begin, owner, docs, bucket, lengths))
         offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
         lines = pc.binary_join(pa.ListArray.from_arrays(offsets, flat.take(pa.array(_rows(begin, lengths)))), " ")
         same = lines.dictionary_encode().indices.to_numpy()
@@ -201,7 +248,9 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
-    runs = texts.filter("doc_id is not null").mapInArrow(functools.partial(_packed_runs, buckets=buckets), PACKED)
+    named = texts.filter("doc_id is not null")
+    overfull = overfull_buckets(named, buckets)
+    runs = named.mapInArrow(functools.partial(_packed_runs, buckets=buckets, overfull=overfull), PACKED)
     ranges = runs.groupBy("bucket").applyInArrow(
         _repeats_of_bucket, "doc_id bigint, starts array<bigint>, stops array<bigint>, checks array<bigint>"
     )
