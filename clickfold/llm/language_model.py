@@ -43,7 +43,7 @@ from clickfold.sources.storage import remove_scratch, save_scratch
 #: Weight of the single-word model in a word's probability, as a number of observations.
 SMOOTHING = 4.0
 #: Training tokens per segment of the filter, which bounds the distinct bigrams that one task holds.
-SEGMENT_TOKENS = 4_000_000
+SEGMENT_TOKENS = 1_000_000
 #: Largest filter that is sent to every worker.
 BROADCAST_BYTES = 64_000_000
 
@@ -107,6 +107,13 @@ def _words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slice", "code", "word", "count"])
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """The corpus's counts of one slice's words, in the order of its vocabulary."""
+    totals = np.zeros(len(table), np.int64)
+    totals[table["code"].to_numpy()] = table["total"].to_numpy()
+    return pa.table([table["slice"][:1], pa.array([pack_numbers(totals)], pa.binary())], names=["slice", "word_counts"])
+
+
 def _segments(hashes: np.ndarray, segments: int) -> np.ndarray:
     """The segment of each hash, which grows with the hash."""
     return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
@@ -172,9 +179,7 @@ def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int,
 
 def _scores(batches, sent, tokens: int, texts: int, distinct: int):
     for row, piece in _rows(batches):
-        totals = np.zeros(len(piece.hashes), np.int64)
-        for word in row["word_counts"] or []:
-            totals[word["code"]] = word["total"]
+        totals = unpack_numbers(row["word_counts"], np.int64) if row["word_counts"] else np.zeros(0, np.int64)
         hashes, ends, owner = piece.bigrams()
         count = np.insert(totals[piece.codes], piece.starts[1:], texts)
         before = np.concatenate([[texts], count[:-1]])
@@ -215,7 +220,7 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     # Written before it is joined, so that a word which every slice has can be split over tasks.
     totals, _ = save_scratch(words.groupBy("word").agg(F.sum("count").alias("total")), "word-counts")
     distinct = totals.filter("total > 0").count() + (training > 0)
-    known = words.join(totals, "word").groupBy("slice").agg(F.collect_list(F.struct("code", "total")).alias("word_counts"))
+    known = words.join(totals, "word").select("slice", "code", "total").groupBy("slice").applyInArrow(_in_order, "slice bigint, word_counts binary")
 
     segments = max(1, -(-tokens // segment_tokens))
     counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigram bigint, count bigint")
