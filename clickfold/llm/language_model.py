@@ -119,36 +119,70 @@ def _segments(hashes: np.ndarray, segments: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """The lowest five bytes of each hash, which tell the bigrams of a segment apart."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
+def _by_segment(hashes: np.ndarray, segments: int) -> list[tuple[int, slice]]:
+    """The segments that sorted hashes fall into, and the part of the hashes in each."""
+    part = _segments(hashes, segments)
+    cuts = np.flatnonzero(np.concatenate([[True], np.diff(part) != 0, [True]])).tolist() if len(part) else [0]
+    return [(int(part[a]), slice(a, b)) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
 def _bigrams(batches, segments: int):
-    """Each distinct bigram of a slice's training texts, and how often they have it."""
+    """The distinct bigrams of a slice's training texts and how often they have them, a row for each segment."""
     for _, piece in _rows(batches):
         hashes, _, owner = piece.bigrams()
         distinct, counts = np.unique(hashes[~piece.held[owner]], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (_segments(distinct, segments), distinct.view(np.int64), counts)], names=["segment", "bigram", "count"])
+        rows = [(number, _packed(distinct[part]), pack_numbers(counts[part].astype(np.uint32))) for number, part in _by_segment(distinct, segments)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["segment", "bigrams", "counts"])
+
+
+class _Counts:
+    """Bigram counts of a segment, added up as they arrive, so that no more than its distinct bigrams are held for long."""
+
+    def __init__(self):
+        self.bigrams, self.counts, self.parts, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def add(self, bigrams: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((bigrams, counts))
+        self.waiting += len(bigrams)
+        if self.waiting > 500_000 + len(self.bigrams):
+            self.settle()
+
+    def settle(self) -> None:
+        bigrams, counts = (np.concatenate(x) for x in zip((self.bigrams, self.counts), *self.parts))
+        self.bigrams, place = np.unique(bigrams, return_inverse=True)
+        self.counts, self.parts, self.waiting = np.bincount(place, counts).astype(np.int64), [], 0
 
 
 def _filters(batches):
     """The filter of each segment; a task gets one segment, or few."""
-    parts: dict[int, list] = {}
+    found: dict[int, _Counts] = {}
     for batch in batches:
-        segment = batch.column("segment").to_numpy()
-        for number in np.unique(segment).tolist():
-            chosen = segment == number
-            parts.setdefault(number, []).append((batch.column("bigram").to_numpy()[chosen].view(np.uint64), count_filter.level_of(batch.column("count").to_numpy()[chosen])))
-    for number, found in parts.items():
-        hashes, levels = (np.concatenate(x) for x in zip(*found))
-        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([count_filter.build(hashes, levels)], pa.binary())], names=["segment", "filter"])
+        for number, bigrams, counts in zip(*(batch.column(c) for c in ("segment", "bigrams", "counts"))):
+            found.setdefault(number.as_py(), _Counts()).add(_unpacked(bigrams.as_py()), unpack_numbers(counts.as_py(), np.uint32))
+    for number, counted in found.items():
+        counted.settle()
+        data = count_filter.build(counted.bigrams, count_filter.level_of(counted.counts))
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([data], pa.binary())], names=["segment", "filter"])
 
 
 def _asked(batches, segments: int):
     """The distinct bigrams of a slice, a row for each segment that can have them."""
     for _, piece in _rows(batches):
         distinct = np.unique(piece.bigrams()[0])
-        part = _segments(distinct, segments)
-        cuts = np.flatnonzero(np.concatenate([[True], np.diff(part) != 0, [True]]))
-        bigrams = [distinct[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-        columns = [pa.array(part[cuts[:-1]]), pa.array(np.full(len(bigrams), piece.number)), pa.array(bigrams, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["segment", "slice", "data"])
+        rows = [(number, piece.number, _packed(distinct[part])) for number, part in _by_segment(distinct, segments)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], names=["segment", "slice", "data"])
 
 
 def _answered(batches):
@@ -160,24 +194,20 @@ def _answered(batches):
             if number is None:
                 current = data.as_py()
             else:
-                answers.append(count_filter.probe(current, np.frombuffer(data.as_buffer(), np.uint64)).tobytes())
+                answers.append(pack_numbers(count_filter.probe(current, _unpacked(data.as_py()))))
         asked = batch.filter(batch.column("slice").is_valid())
         yield pa.RecordBatch.from_arrays([asked.column("slice"), asked.column("segment"), pa.array(answers, pa.binary())], names=["slice", "segment", "levels"])
 
 
-def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int, bytes]) -> np.ndarray:
+def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int, bytes], segments: int) -> np.ndarray:
     """Levels of a slice's distinct bigrams: as answered by the segments, else by probing the filters that this worker has."""
     if answers:
-        return np.frombuffer(b"".join(a["levels"] for a in sorted(answers, key=lambda a: a["segment"])), np.uint8)
-    levels = np.zeros(len(distinct), np.uint8)
-    part = _segments(distinct, max(filters, default=0) + 1) if filters else distinct
-    for number, data in filters.items():
-        a, b = np.searchsorted(part, [number, number + 1])
-        levels[a:b] = count_filter.probe(data, distinct[a:b])
-    return levels
+        return np.concatenate([unpack_numbers(a["levels"], np.uint8) for a in sorted(answers, key=lambda a: a["segment"])])
+    probed = [count_filter.probe(filters.get(number, b""), _unpacked(_packed(distinct[part]))) for number, part in _by_segment(distinct, segments)]
+    return np.concatenate([np.zeros(0, np.uint8), *probed])
 
 
-def _scores(batches, sent, tokens: int, texts: int, distinct: int):
+def _scores(batches, sent, segments: int, tokens: int, texts: int, distinct: int):
     for row, piece in _rows(batches):
         totals = unpack_numbers(row["word_counts"], np.int64) if row["word_counts"] else np.zeros(0, np.int64)
         hashes, ends, owner = piece.bigrams()
@@ -185,7 +215,7 @@ def _scores(batches, sent, tokens: int, texts: int, distinct: int):
         before = np.concatenate([[texts], count[:-1]])
         single = (count + 1) / (tokens + distinct + 1)
         bigrams, place = np.unique(hashes, return_inverse=True)
-        pair = count_filter.COUNTS[_levels(bigrams, row.get("answers"), sent.value if sent else {})][place]
+        pair = count_filter.COUNTS[_levels(bigrams, row.get("answers"), sent.value if sent else {}, segments)][place]
         smoothed = (np.minimum(pair, before) + SMOOTHING * single) / (before + SMOOTHING)
         total = lambda values: np.bincount(owner, values, len(ends))
         columns = [
@@ -223,9 +253,8 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     known = words.join(totals, "word").select("slice", "code", "total").groupBy("slice").applyInArrow(_in_order, "slice bigint, word_counts binary")
 
     segments = max(1, -(-tokens // segment_tokens))
-    counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigram bigint, count bigint")
-    bigrams = counted.groupBy("segment", "bigram").agg(F.sum("count").alias("count"))
-    filters, path = save_scratch(bigrams.repartitionById(segments, F.col("segment").cast("int")).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
+    counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigrams binary, counts binary")
+    filters, path = save_scratch(counted.repartitionById(segments, F.col("segment").cast("int")).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
     size = filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
 
     answered, sent = slices.join(known, "slice", "left"), None
@@ -238,4 +267,4 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
         dealt = held_filters.unionByName(asked).repartitionById(segments, F.col("segment").cast("int")).sortWithinPartitions("segment", F.col("slice").asc_nulls_first())
         levels = dealt.mapInArrow(_answered, "slice bigint, segment bigint, levels binary")
         answered = answered.join(levels.groupBy("slice").agg(F.collect_list(F.struct("segment", "levels")).alias("answers")), "slice", "left")
-    return answered.mapInArrow(functools.partial(_scores, sent=sent, tokens=tokens, texts=training, distinct=distinct), SCORES)
+    return answered.mapInArrow(functools.partial(_scores, sent=sent, segments=segments, tokens=tokens, texts=training, distinct=distinct), SCORES)
