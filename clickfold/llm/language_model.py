@@ -45,7 +45,7 @@ SMOOTHING = 4.0
 #: Training tokens per segment of the filter, which bounds the distinct bigrams that one task holds.
 SEGMENT_TOKENS = 1_000_000
 #: Largest filter that is sent to every worker.
-BROADCAST_BYTES = 64_000_000
+BROADCAST_BYTES = 256_000_000
 
 SLICES = "slice bigint, doc_ids array<bigint>, held array<boolean>, starts binary, codes binary, sizes binary, words binary, tokens bigint, texts bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
