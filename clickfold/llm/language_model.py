@@ -22,6 +22,7 @@ import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,7 @@ SEGMENT_TOKENS = 1_000_000
 BROADCAST_BYTES = 256_000_000
 
 SLICES = "slice bigint, doc_ids array<bigint>, held array<boolean>, starts binary, codes binary, sizes binary, words binary, tokens bigint, texts bigint"
+WORDS = "segment bigint, slice bigint, words binary, sizes binary, counts binary"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -98,20 +100,76 @@ def _rows(batches):
             yield row, _Slice(row)
 
 
-def _words(batches):
-    """Each distinct word of a slice, and how often the slice's training texts have it."""
+def _dealt(hashes: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words in order of their segments, and where each segment's words start."""
+    part = (scramble(hashes) % np.uint64(segments)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    return order, np.searchsorted(part[order], np.arange(segments + 1))
+
+
+def _word_rows(rows: list[tuple[int, int | None, pa.Array, np.ndarray]]) -> pa.RecordBatch:
+    """Rows of a segment's number, a slice's number, words and their counts."""
+    packed = []
+    for segment, number, words, counts in rows:
+        offsets, data = string_bytes(words)
+        packed.append((segment, number, zstandard.compress(data, 3), pack_numbers(np.diff(offsets).astype(np.int32)), pack_numbers(counts)))
+    types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], names=_names(WORDS))
+
+
+def _words_of(batch: pa.RecordBatch) -> pa.Array:
+    """All words of the rows of ``batch``, one after the other."""
+    sizes = [unpack_numbers(x.as_py(), np.int32) for x in batch.column("sizes")]
+    return strings_of(np.concatenate(sizes), b"".join(zstandard.decompress(x.as_py()) for x in batch.column("words")))
+
+
+def _words(batches, segments: int):
+    """The distinct words of a slice and how often its training texts have them, a row for each segment."""
     for _, piece in _rows(batches):
         training = np.repeat(~piece.held, np.diff(piece.starts))
         counts = np.bincount(piece.codes[training], minlength=len(piece.hashes))
-        columns = [np.full(len(counts), piece.number), np.arange(len(counts)), piece.vocabulary.cast(pa.string()), counts]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["slice", "code", "word", "count"])
+        order, bounds = _dealt(piece.hashes, segments)
+        words = piece.vocabulary.take(pa.array(order))
+        found = [(n, piece.number, words[a:b], counts[order[a:b]]) for n, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if b > a]
+        if found:
+            yield _word_rows(found)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    """The corpus's counts of one slice's words, in the order of its vocabulary."""
-    totals = np.zeros(len(table), np.int64)
-    totals[table["code"].to_numpy()] = table["total"].to_numpy()
-    return pa.table([table["slice"][:1], pa.array([pack_numbers(totals)], pa.binary())], names=["slice", "word_counts"])
+def _word_totals(batches):
+    """The distinct words of each segment with their counts in all training texts; added up as rows arrive."""
+    found: dict[int, tuple[pa.Array, np.ndarray]] = {}
+    for batch in batches:
+        segments = batch.column("segment").to_numpy()
+        for number in np.unique(segments).tolist():
+            rows = batch.filter(pa.array(segments == number))
+            words, counts = found.get(number, (pa.array([], pa.large_string()), np.zeros(0, np.int64)))
+            added = [unpack_numbers(x.as_py(), np.int64) for x in rows.column("counts")]
+            encoded = pa.concat_arrays([words, _words_of(rows)]).dictionary_encode()
+            found[number] = encoded.dictionary, np.bincount(encoded.indices.to_numpy(), np.concatenate([counts, *added])).astype(np.int64)
+    for number, (words, counts) in found.items():
+        yield _word_rows([(number, None, words, counts)])
+
+
+def _known_words(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([int((unpack_numbers(x.as_py(), np.int64) > 0).sum()) for x in batch.column("counts")], pa.int64())], names=["known"])
+
+
+def _word_answers(batches):
+    """Rows come sorted by segment, its totals before the slices that ask for them; only the totals are held."""
+    words, totals = pa.array([], pa.large_string()), np.zeros(0, np.int64)
+    for batch in batches:
+        segments, held = batch.column("segment").to_numpy(), batch.column("slice").is_null().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.concatenate([[True], (np.diff(segments) != 0) | (held[1:] != held[:-1]), [True]])).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            rows = batch.slice(a, b - a)
+            if held[a]:
+                words, totals = _words_of(rows), unpack_numbers(rows.column("counts")[0].as_py(), np.int64)
+                continue
+            sizes = [len(unpack_numbers(x.as_py(), np.int32)) for x in rows.column("sizes")]
+            found = totals[pc.index_in(_words_of(rows), value_set=words).to_numpy()]
+            answers = [pack_numbers(x) for x in np.split(found, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_arrays([rows.column("slice"), rows.column("segment"), pa.array(answers, pa.binary())], names=["slice", "segment", "totals"])
 
 
 def _segments(hashes: np.ndarray, segments: int) -> np.ndarray:
@@ -209,7 +267,11 @@ def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int,
 
 def _scores(batches, sent, segments: int, tokens: int, texts: int, distinct: int):
     for row, piece in _rows(batches):
-        totals = unpack_numbers(row["word_counts"], np.int64) if row["word_counts"] else np.zeros(0, np.int64)
+        order, bounds = _dealt(piece.hashes, segments)
+        totals = np.zeros(len(piece.hashes), np.int64)
+        for answer in row["word_counts"] or []:
+            a, b = bounds[answer["segment"] : answer["segment"] + 2]
+            totals[order[a:b]] = unpack_numbers(answer["totals"], np.int64)
         hashes, ends, owner = piece.bigrams()
         count = np.insert(totals[piece.codes], piece.starts[1:], texts)
         before = np.concatenate([[texts], count[:-1]])
@@ -246,15 +308,17 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     slices, _ = save_scratch(texts.mapInArrow(_slices, SLICES), "slices")
     tokens, training = slices.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("texts"), F.lit(0))).first()
 
-    words = slices.mapInArrow(_words, "slice bigint, code bigint, word string, count bigint")
-    # Written before it is joined, so that a word which every slice has can be split over tasks.
-    totals, _ = save_scratch(words.groupBy("word").agg(F.sum("count").alias("total")), "word-counts")
-    distinct = totals.filter("total > 0").count() + (training > 0)
-    known = words.join(totals, "word").select("slice", "code", "total").groupBy("slice").applyInArrow(_in_order, "slice bigint, word_counts binary")
-
     segments = max(1, -(-tokens // segment_tokens))
+    by_segment = F.col("segment").cast("int")
+    words = slices.mapInArrow(functools.partial(_words, segments=segments), WORDS)
+    totals, _ = save_scratch(words.repartitionById(segments, by_segment).mapInArrow(_word_totals, WORDS), "word-counts")
+    distinct = (totals.mapInArrow(_known_words, "known bigint").agg(F.sum("known")).first()[0] or 0) + (training > 0)
+    dealt = totals.unionByName(words.withColumn("counts", F.lit(None).cast("binary"))).repartitionById(segments, by_segment)
+    answers = dealt.sortWithinPartitions("segment", F.col("slice").asc_nulls_first()).mapInArrow(_word_answers, "slice bigint, segment bigint, totals binary")
+    known = answers.groupBy("slice").agg(F.collect_list(F.struct("segment", "totals")).alias("word_counts"))
+
     counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigrams binary, counts binary")
-    filters, path = save_scratch(counted.repartitionById(segments, F.col("segment").cast("int")).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
+    filters, path = save_scratch(counted.repartitionById(segments, by_segment).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
     size = filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
 
     answered, sent = slices.join(known, "slice", "left"), None
@@ -264,7 +328,7 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     else:
         asked = slices.mapInArrow(functools.partial(_asked, segments=segments), "segment bigint, slice bigint, data binary")
         held_filters = filters.select("segment", F.lit(None).cast("bigint").alias("slice"), F.col("filter").alias("data"))
-        dealt = held_filters.unionByName(asked).repartitionById(segments, F.col("segment").cast("int")).sortWithinPartitions("segment", F.col("slice").asc_nulls_first())
+        dealt = held_filters.unionByName(asked).repartitionById(segments, by_segment).sortWithinPartitions("segment", F.col("slice").asc_nulls_first())
         levels = dealt.mapInArrow(_answered, "slice bigint, segment bigint, levels binary")
         answered = answered.join(levels.groupBy("slice").agg(F.collect_list(F.struct("segment", "levels")).alias("answers")), "slice", "left")
     return answered.mapInArrow(functools.partial(_scores, sent=sent, segments=segments, tokens=tokens, texts=training, distinct=distinct), SCORES)
