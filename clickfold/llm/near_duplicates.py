@@ -147,12 +147,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
     return both.mapInArrow(functools.partial(_confirmed, length=length, percent=percent), "a bigint, b bigint")
 
 
-def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) -> pa.Table:
-    """Links between different components: across two blocks, or within one."""
-    ids, components, block = (table[c].to_numpy() for c in ("set_id", "component", "block"))
+def _candidates_of_blocks(table: pa.Table, percent: int, hashes: int) -> list[tuple[int, np.ndarray]]:
+    """Positions ``i`` and their later partners of another component whose bits agree often enough: across two blocks, or within one."""
+    ids, components, block, sizes = (table[c].to_numpy() for c in ("set_id", "component", "block", "n_shingles"))
     bits = np.array(table["bits"].to_pylist(), np.int64).view(np.uint64).reshape(len(ids), KEPT_BITS, -1)
-    sets = shingle_sets(table["text"].combine_chunks(), length)
-    sizes = np.array([len(s) for s in sets])
     most = hashes * (1 - 0.5**KEPT_BITS) * (1 - least_estimate(percent, hashes))
     across = block.min() != block.max()
     found = []
@@ -160,30 +158,54 @@ def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) ->
         others = np.flatnonzero((components != components[i]) & (ids > ids[i]) & ((block != block[i]) | (not across)))
         others = others[100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i])]
         different = np.bitwise_count(np.bitwise_or.reduce(bits[others] ^ bits[i], axis=1)).sum(axis=1)
-        for j in others[different <= most].tolist():
+        found.append((i, others[different <= most]))
+    return found
+
+
+def _sets_with_candidates(table: pa.Table, percent: int, hashes: int) -> pa.Table:
+    """The rows that have a candidate in this group."""
+    needed = np.zeros(len(table), bool)
+    for i, others in _candidates_of_blocks(table, percent, hashes):
+        needed[others] = True
+        needed[i] |= len(others) > 0
+    return table.filter(pa.array(needed))
+
+
+def _links_of_blocks(table: pa.Table, length: int, percent: int, hashes: int) -> pa.Table:
+    """The candidates of a group whose full sets reach the threshold."""
+    ids = table["set_id"].to_numpy()
+    sets = shingle_sets(table["text"].combine_chunks(), length)
+    found = []
+    for i, others in _candidates_of_blocks(table, percent, hashes):
+        for j in others.tolist():
             common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+            if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
                 found.append((ids[i], ids[j]))
     a, b = zip(*found) if found else ((), ())
     return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def links_in_families(unsettled: DataFrame, details: DataFrame, length: int, percent: int, hashes: int) -> DataFrame:
+def links_in_families(unsettled: DataFrame, sets: DataFrame, texts: DataFrame, length: int, percent: int, hashes: int) -> DataFrame:
     """Links between sets of different components that share a bucket.
 
-    ``unsettled`` has ``set_id, hub, component``, ``details`` the text and
-    bits. Sets connected by shared buckets form a family, which is cut
-    into blocks; every two blocks of a family meet in one task.
+    ``unsettled`` has ``set_id, hub, component``, ``sets`` the bits and sizes,
+    ``texts`` the texts. Sets connected by shared buckets form a family, which
+    is cut into blocks; every two blocks of a family meet in one task. They
+    meet by their bits first. Only sets with a candidate in such a meeting
+    bring their text to it, so texts that share a template but are not
+    alike are never moved.
     """
     families = connected_components(unsettled, "set_id", "hub").toDF("set_id", "family")
     members, _ = save_scratch(unsettled.select("set_id", "component").distinct().join(families, "set_id"), "families")
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "family").join(details, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    dealt = members.join(blocks, "family").join(sets, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    keys = [F.col("family"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    keys = ["family", "low", "high"]
+    rows = met.select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "set_id", "component", "block", "n_shingles", "bits")
+    select = functools.partial(_sets_with_candidates, percent=percent, hashes=hashes)
+    needed, _ = save_scratch(rows.groupBy(*keys).applyInArrow(lambda table: select(table), rows.schema), "candidates")
     compare = functools.partial(_links_of_blocks, length=length, percent=percent, hashes=hashes)
-    rows = met.select(*keys, "set_id", "component", "block", "bits", "text")
-    return rows.groupBy("family", "low", "high").applyInArrow(lambda table: compare(table), "a bigint, b bigint")
+    return needed.join(texts, "set_id").groupBy(*keys).applyInArrow(lambda table: compare(table), "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -211,7 +233,7 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     members = classes.select("set_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("size")).filter("size > 1")
     shared, _ = save_scratch(members.join(buckets, "band").select("band", "set_id", "hub"), "bands")
-    compared = classes.select("set_id", "class_id", "doc_id", "text_hash", "bits").join(shared, "set_id", "left_semi")
+    compared = classes.select("set_id", "class_id", "doc_id", "text_hash", "n_shingles", "bits").join(shared, "set_id", "left_semi")
     sets, _ = save_scratch(compared, "sets")
     bits = sets.select("set_id", "bits")
 
@@ -229,7 +251,7 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     placed = shared.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     unsettled, _ = save_scratch(placed.join(mixed.select("band"), "band", "left_semi").select("set_id", "hub", "component").distinct(), "unsettled")
-    all_links = links.unionByName(links_in_families(unsettled, candidates.join(bits, "set_id"), length, percent, bands * ROWS))
+    all_links = links.unionByName(links_in_families(unsettled, sets.select("set_id", "n_shingles", "bits"), candidates, length, percent, bands * ROWS))
 
     names = sets.select("set_id", "class_id")
     between = all_links.join(names.toDF("a", "left"), "a").join(names.toDF("b", "right"), "b").select("left", "right")
