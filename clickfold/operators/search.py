@@ -11,7 +11,10 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from clickfold.functions.params import param
-from clickfold.operators.common import named, top_k, with_session_id
+from clickfold.operators.common import PURCHASE_EVENTS, SESSION_KEY, flag, identified_sessions, named, top_k, with_session_id
+from clickfold.operators.timelines import with_history
+
+HOUR_MICROS = 3_600 * 1_000_000
 
 
 def top_search_terms(events: DataFrame, k: int = 10) -> DataFrame:
@@ -40,6 +43,11 @@ def _normalise(values: pd.Series) -> pd.Series:
     return values.map(normalise_term)
 
 
+def normalised(rows: DataFrame) -> DataFrame:
+    """``raw, term`` for every distinct ``raw`` text that has a term."""
+    return rows.select("raw").distinct().select("raw", _normalise("raw").alias("term")).filter(F.col("term").isNotNull())
+
+
 def normalized_search_terms(events: DataFrame) -> DataFrame:
     """Searches, raw spellings and sessions per normalised search term.
 
@@ -54,7 +62,7 @@ def normalized_search_terms(events: DataFrame) -> DataFrame:
         .groupBy("raw", "user_pseudo_id", "session_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    terms = rows.select("raw").distinct().select("raw", _normalise("raw").alias("term")).filter(F.col("term").isNotNull())
+    terms = normalised(rows)
     session = F.when(
         F.col("user_pseudo_id").isNotNull() & F.col("session_id").isNotNull(),
         F.struct("user_pseudo_id", "session_id"),
@@ -68,3 +76,28 @@ def normalized_search_terms(events: DataFrame) -> DataFrame:
             F.count_distinct(session).alias("sessions"),
         )
     )
+
+
+def search_outcomes(events: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+    """Per search term: how often a product view, cart add or purchase followed, and how often the session ended.
+
+    What follows a search are the session's later rows up to the time of its
+    next search. Each moment of a session belongs to the latest search before
+    it, so rows are grouped by that search instead of joined with all searches.
+    """
+    rows = identified_sessions(events)
+    time, searched = F.col("event_timestamp"), named("view_search_results")
+    outcomes = {"viewed": ("view_item",), "carted": ("add_to_cart",), "purchased": PURCHASE_EVENTS}
+    moments = rows.groupBy(*SESSION_KEY, "event_timestamp").agg(
+        flag(searched).alias("searched"), *[flag(named(*names)).alias(name) for name, names in outcomes.items()]
+    )
+    placed = with_history(moments, SESSION_KEY, ["event_timestamp"], bucket_micros, {"search_ts": F.when(F.col("searched") == 1, time)})
+    followed = placed.filter("search_ts is not null").groupBy(*SESSION_KEY, "search_ts").agg(*[F.max(name).alias(name) for name in outcomes])
+
+    typed = rows.filter(searched).select(*SESSION_KEY, time.alias("search_ts"), param("search_term").alias("raw")).filter("raw is not null").distinct()
+    searches = typed.join(normalised(typed), "raw").select(*SESSION_KEY, "search_ts", "term").distinct()
+    return searches.join(followed, [*SESSION_KEY, "search_ts"], "left").groupBy("term").agg(
+        F.count(F.lit(1)).alias("searches"),
+        *[F.count_if(F.col(name) == 1).alias(name) for name in outcomes],
+        F.count_if(F.col("viewed").isNull()).alias("ended"),
+    )

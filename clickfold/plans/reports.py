@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickfold.operators import audience, audits, baskets, funnel, graphs, journeys, models, products, revenue, search, sessions, usage
+from clickfold.operators import attribution, audience, audits, baskets, cube, funnel, graphs, journeys, models, products, revenue, search, sessions, usage
 from clickfold.plans import clean_events, ingest, session_updates, tables, views
 from clickfold.sources.events import between_days
 from clickfold.streaming import intraday
@@ -402,3 +402,28 @@ def session_table_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_event_table(spark: SparkSession, root: str) -> DataFrame:
     return clean_events.write_clean_events(tables.events(spark, root), _table(spark, root, "clean_events"))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Build the cube and write it, clustered by filter values."""
+    return ingest.write_keyed_table(cube.dashboard_cube(tables.events(spark, root)), _table(spark, root, "dashboard_cube"), ["filters", *cube.FILTERS])
+
+
+def live_cart_reminders(spark: SparkSession, root: str) -> DataFrame:
+    return intraday.live_cart_reminders(spark, f"{root.rstrip('/')}/web_events_intraday.parquet")
+
+
+def multi_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.multi_touch_attribution(tables.events(spark, root))
+
+
+def order_report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.order_report_reconciliation(tables.events(spark, root))
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return attribution.customer_rfm_scores(tables.events(spark, root))
+
+
+def search_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return search.search_outcomes(tables.events(spark, root))

@@ -28,11 +28,16 @@ from pyspark.sql import functions as F
 
 from clickfold.functions.timecols import floor_micros
 from clickfold.operators.common import FUNNEL_EVENTS, PURCHASE_EVENTS, identified_sessions, money_sum, named, row_digest
+from clickfold.operators.timelines import with_history
 from clickfold.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, INTRADAY_PREFIX
 from clickfold.sources.storage import path_missing, shared_dir
 
 INACTIVITY = 30 * 60 * 1_000_000
 
+#: A cart reminder is due this long after the last add.
+CART_WAIT = 60 * 60 * 1_000_000
+DAY_MICROS = 24 * 60 * 60 * 1_000_000
+
 #: Every so many batches the summaries of all earlier ones are merged into one folder.
 MERGE_EVERY = 50
 
@@ -267,10 +272,48 @@ def _closed_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.filter(F.col("session_end") + INACTIVITY < F.lit(latest).cast("bigint"))
 
 
+def _cart_changes(rows: DataFrame) -> DataFrame:
+    """Per client, time and product: whether it was added or the client bought. One row without a client holds the latest time."""
+    clock = rows.agg(F.max("event_timestamp").alias("ts")).filter("ts is not null")
+    kept = rows.filter(F.col("user_pseudo_id").isNotNull() & named("add_to_cart", *PURCHASE_EVENTS))
+    added = F.coalesce(named("add_to_cart"), F.lit(False))
+    items = F.when(added, F.col("items")["item_id"])
+    changes = kept.select("user_pseudo_id", F.col("event_timestamp").alias("ts"), added.alias("added"), F.explode_outer(items).alias("item_id"))
+    both = changes.withColumn("bought", ~F.col("added")).unionByName(clock, allowMissingColumns=True)
+    return _merged_cart_changes(both)
+
+
+def _merged_cart_changes(summaries: DataFrame) -> DataFrame:
+    of_client = F.when(F.col("user_pseudo_id").isNotNull(), F.col("ts"))
+    merged = summaries.groupBy("user_pseudo_id", of_client.alias("of_client"), "item_id").agg(
+        F.max("ts").alias("ts"), F.max("added").alias("added"), F.max("bought").alias("bought")
+    )
+    return merged.drop("of_client")
+
+
+def _cart_reminders(merged: DataFrame) -> DataFrame:
+    """Adds that nothing followed within ``CART_WAIT``, with all products added since the client's last purchase."""
+    client = ["user_pseudo_id"]
+    # The latest time is a single row.
+    clock = F.broadcast(merged.agg(F.max("ts").alias("latest")))
+    changes = merged.filter("user_pseudo_id is not null")
+    moments = changes.groupBy(*client, "ts").agg(F.max("added").alias("added"), F.max("bought").alias("bought"))
+    history = {"previous_ts": F.col("ts"), "bought_ts": F.when(F.col("bought"), F.col("ts"))}
+    placed = with_history(moments, client, ["ts"], DAY_MICROS, history).withColumn("bought_ts", F.coalesce("bought_ts", F.lit(-1)))
+    followed = placed.filter(F.col("ts") <= F.col("previous_ts") + CART_WAIT).select(*client, F.col("previous_ts").alias("ts"))
+    waiting = placed.filter("added and not bought").join(followed, [*client, "ts"], "left_anti").crossJoin(clock).filter(F.col("ts") + CART_WAIT <= F.col("latest"))
+    carts = changes.filter("added and item_id is not null").join(placed.select(*client, "ts", "bought_ts"), [*client, "ts"])
+    items = carts.groupBy(*client, "bought_ts", "item_id").agg(F.min("ts").alias("added_ts"))
+    held = waiting.select(*client, "ts", "bought_ts").join(items, [*client, "bought_ts"], "left")
+    ids = F.array_sort(F.collect_set(F.when(F.col("added_ts") <= F.col("ts"), F.col("item_id"))))
+    return held.groupBy(*client, F.col("ts").alias("last_added_ts")).agg(ids.alias("item_ids"))
+
+
 ACTIVE_USERS = LiveReport(_window_clients, _merged_window_clients, _active_users)
 FUNNEL_REACH = LiveReport(_session_reach, _merged_session_reach, _funnel_counts)
 HOURLY_REVENUE = LiveReport(_transactions, _merged_transactions, _hourly)
 GAP_SESSIONS = LiveReport(_sessions_within_hours, _joined_sessions, final=_closed_sessions)
+CART_REMINDERS = LiveReport(_cart_changes, _merged_cart_changes, _cart_reminders)
 
 
 def realtime_active_users(spark: SparkSession, source: str) -> DataFrame:
@@ -296,6 +339,11 @@ def gap_sessions(spark: SparkSession, source: str) -> DataFrame:
     return live_report(spark, source, "gap_sessions", GAP_SESSIONS)
 
 
+def live_cart_reminders(spark: SparkSession, source: str) -> DataFrame:
+    """Clients who put products in the cart and then neither added nor bought anything for an hour, with what the cart holds."""
+    return live_report(spark, source, "live_cart_reminders", CART_REMINDERS)
+
+
 def closed_session_changes(spark: SparkSession, source: str) -> DataFrame:
     """The sessions emitted by :func:`gap_sessions` so far, by ``batch``.
 
