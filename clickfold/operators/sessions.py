@@ -84,16 +84,23 @@ def session_table(events: DataFrame) -> DataFrame:
 
 
 def user_summary(events: DataFrame) -> DataFrame:
-    """One row per client: first and last event, events, sessions, active days, orders, revenue."""
+    """One row per client: first and last event, events, sessions, active days, orders, revenue.
+
+    Rows are first combined per client, session, day and order, so that the
+    distinct counts multiply those few rows instead of all events.
+    """
     base = with_session_id(events.filter(F.col("user_pseudo_id").isNotNull()))
     txn = F.when(named(*PURCHASE_EVENTS), F.col("ecommerce.transaction_id"))
-    users = base.groupBy("user_pseudo_id").agg(
-        F.min("event_timestamp").alias("first_seen_ts"),
-        F.max("event_timestamp").alias("last_seen_ts"),
-        F.count(F.lit(1)).alias("events"),
+    visits = base.groupBy("user_pseudo_id", "session_id", "event_date", txn.alias("transaction_id")).agg(
+        F.min("event_timestamp").alias("first_ts"), F.max("event_timestamp").alias("last_ts"), F.count(F.lit(1)).alias("rows")
+    )
+    users = visits.groupBy("user_pseudo_id").agg(
+        F.min("first_ts").alias("first_seen_ts"),
+        F.max("last_ts").alias("last_seen_ts"),
+        F.sum("rows").alias("events"),
         F.count_distinct("session_id").alias("sessions"),
         F.count_distinct("event_date").alias("active_days"),
-        F.count_distinct(txn).alias("transactions"),
+        F.count_distinct("transaction_id").alias("transactions"),
     )
     pairs = (
         base.filter(named(*PURCHASE_EVENTS))
