@@ -59,3 +59,15 @@ def test_a_popular_node_is_split_over_tasks(spark, tmp_path):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def aggregates(df) -> str:
+    """The lines of the optimised plan that combine rows."""
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    return "\n".join(line for line in text.split("\n") if "Aggregate [" in line)
+
+
+def test_session_facts_combine_rows_without_sorting_them(spark, data_dir):
+    text = plan(sessions.new_vs_returning_sessions(tables.events(spark, str(data_dir / "sf0.001"))))
+    rows = text.split("Exchange")[-1]
+    assert "HashAggregate" in rows and "SortAggregate" not in rows
