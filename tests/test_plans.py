@@ -71,3 +71,7 @@ def test_session_facts_combine_rows_without_sorting_them(spark, data_dir):
     text = plan(sessions.new_vs_returning_sessions(tables.events(spark, str(data_dir / "sf0.001"))))
     rows = text.split("Exchange")[-1]
     assert "HashAggregate" in rows and "SortAggregate" not in rows
+
+
+def test_exit_pages_are_found_without_moving_parameters(spark, data_dir):
+    assert "event_params" not in aggregates(sessions.exit_page_report(tables.events(spark, str(data_dir / "sf0.001"))))
