@@ -79,3 +79,7 @@ def test_exit_pages_are_found_without_moving_parameters(spark, data_dir):
 
 def test_landing_pages_are_found_without_moving_parameters(spark, data_dir):
     assert "event_params" not in aggregates(sessions.landing_page_report(tables.events(spark, str(data_dir / "sf0.001"))))
+
+
+def test_campaigns_are_found_without_moving_parameters(spark, data_dir):
+    assert "event_params" not in aggregates(sessions.utm_campaign_performance(tables.events(spark, str(data_dir / "sf0.001"))))
