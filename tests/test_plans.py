@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickfold.operators import components, funnel, products, revenue, sessions
+from clickfold.operators import components, funnel, models, products, revenue, sessions
 from clickfold.plans import tables
 
 
@@ -83,3 +83,8 @@ def test_landing_pages_are_found_without_moving_parameters(spark, data_dir):
 
 def test_campaigns_are_found_without_moving_parameters(spark, data_dir):
     assert "event_params" not in aggregates(sessions.utm_campaign_performance(tables.events(spark, str(data_dir / "sf0.001"))))
+
+
+def test_propensity_features_join_rows_without_their_parameters(spark, data_dir):
+    text = aggregates(models.features_before_purchase(tables.events(spark, str(data_dir / "sf0.001"))))
+    assert "engagement" in text and "event_params" not in text and "items#" not in text
