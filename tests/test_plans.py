@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clickfold.operators import components, funnel, models, products, revenue, sessions
-from clickfold.plans import tables
+from clickfold.plans import clean_events, tables
 
 
 def plan(df) -> str:
@@ -85,6 +85,12 @@ def test_campaigns_are_found_without_moving_parameters(spark, data_dir):
     assert "event_params" not in aggregates(sessions.utm_campaign_performance(tables.events(spark, str(data_dir / "sf0.001"))))
 
 
+def test_clean_events_are_dealt_out_by_shard(spark, data_dir):
+    """The last move of whole rows already brings each shard's rows together for writing."""
+    text = plan(clean_events.clean_events(tables.events(spark, str(data_dir / "sf0.001"))))
+    assert text.split("Exchange")[1].strip().startswith("rangepartitioning(table_suffix")
+
+
 def test_propensity_features_join_rows_without_their_parameters(spark, data_dir):
     text = aggregates(models.features_before_purchase(tables.events(spark, str(data_dir / "sf0.001"))))
     assert "engagement" in text and "event_params" not in text and "items#" not in text

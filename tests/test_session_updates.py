@@ -7,6 +7,7 @@ import random
 import pytest
 
 from clickfold.operators.sessions import session_table
+from clickfold.plans import clean_events as clean_events_job
 from clickfold.plans import session_updates
 from clickfold.plans.clean_events import clean_events, write_clean_events
 from compare import same_rows, spark_rows
@@ -101,3 +102,10 @@ def test_cleaning_twice_changes_nothing(spark, tmp_path):
     assert once.count() == 11
     ok, message = same_rows(spark_rows(clean_events(once)), spark_rows(once))
     assert ok, message
+
+
+def test_rows_delivered_very_often_stay_once(spark, monkeypatch):
+    monkeypatch.setattr(clean_events_job, "FREQUENT", 50)
+    rows = [event("page_view", ts) for ts in range(20)]
+    once = clean_events(frame(spark, rows + rows[:1] * 100 + rows[1:2] * 3))
+    assert sorted(r.event_timestamp for r in once.collect()) == list(range(20))
