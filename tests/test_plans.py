@@ -95,6 +95,10 @@ def test_landing_pages_are_dealt_out_before_they_are_sorted(spark, data_dir):
     assert unsorted_scan(sessions.landing_page_report(tables.events(spark, str(data_dir / "sf0.001"))))
 
 
+def test_campaigns_are_dealt_out_before_they_are_sorted(spark, data_dir):
+    assert unsorted_scan(sessions.utm_campaign_performance(tables.events(spark, str(data_dir / "sf0.001"))))
+
+
 def test_clean_events_are_dealt_out_by_shard(spark, data_dir):
     """The last move of whole rows already brings each shard's rows together for writing."""
     text = plan(clean_events.clean_events(tables.events(spark, str(data_dir / "sf0.001"))))
