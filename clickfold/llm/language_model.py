@@ -8,9 +8,9 @@ missing. See ``count_filter`` for the rounding and the error.
 
 The filter has a fixed number of bits per entry, so scores mean the same
 whatever the size of the corpus. It is cut into segments by the bigrams'
-hashes. A filter of up to ``BROADCAST_BYTES`` is sent to every worker. A
-larger one stays spread over the cluster, and the texts' bigrams travel to
-the segments instead; both ways give the same scores.
+hashes, which stay spread over the cluster. Each slice of the corpus sends its
+distinct bigrams to the segments once: a segment first counts them, then
+probes its filter for the same rows. So what is moved grows with the corpus.
 
 The corpus is read once and kept as slices of numbered words, so everything is
 counted and looked up once per distinct word or bigram of a slice.
@@ -19,6 +19,7 @@ counted and looked up once per distinct word or bigram of a slice.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +40,17 @@ from clickfold.llm.words import (
     unpack_numbers,
     word_hashes,
 )
-from clickfold.sources.storage import remove_scratch, save_scratch
+from clickfold.sources.storage import save_scratch
 
 #: Weight of the single-word model in a word's probability, as a number of observations.
 SMOOTHING = 4.0
 #: Training tokens per segment of the filter, which bounds the distinct bigrams that one task holds.
 SEGMENT_TOKENS = 1_000_000
-#: Largest filter that is sent to every worker.
-BROADCAST_BYTES = 64_000_000
 
 SLICES = "slice bigint, doc_ids array<bigint>, held array<boolean>, starts binary, codes binary, sizes binary, words binary, tokens bigint, texts bigint"
 WORDS = "segment bigint, slice bigint, words binary, sizes binary, counts binary"
+BIGRAMS = "segment bigint, slice bigint, bigrams binary, counts binary"
+LEVELS = "slice bigint, segment bigint, trained boolean, levels binary"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -92,6 +93,12 @@ class _Slice:
         before = np.concatenate([[np.uint64(1)], after[:-1]]).astype(np.uint64)
         return scramble(before * np.uint64(0x9E3779B97F4A7C15) + after), ends, np.repeat(np.arange(len(sizes)), sizes)
 
+    def counted_bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct bigrams, how often training texts have each, and each token's place among them; the ends and owners of ``bigrams``."""
+        hashes, ends, owner = self.bigrams()
+        distinct, place = np.unique(hashes, return_inverse=True)
+        return distinct, np.bincount(place[~self.held[owner]], minlength=len(distinct)), place, ends, owner
+
 
 def _rows(batches):
     for batch in batches:
@@ -196,88 +203,84 @@ def _by_segment(hashes: np.ndarray, segments: int) -> list[tuple[int, slice]]:
 
 
 def _bigrams(batches, segments: int):
-    """The distinct bigrams of a slice's training texts and how often they have them, a row for each segment."""
+    """The distinct bigrams of a slice, in rows for each segment: those of training texts with how often these have them, and all others."""
     for _, piece in _rows(batches):
-        hashes, _, owner = piece.bigrams()
-        distinct, counts = np.unique(hashes[~piece.held[owner]], return_counts=True)
-        rows = [(number, _packed(distinct[part]), pack_numbers(counts[part].astype(np.uint32))) for number, part in _by_segment(distinct, segments)]
+        distinct, counts = piece.counted_bigrams()[:2]
+        rows = []
+        for known in (True, False):
+            chosen = (counts > 0) == known
+            hashes, found = distinct[chosen], counts[chosen].astype(np.uint32)
+            rows += [(number, piece.number, _packed(hashes[part]), pack_numbers(found[part]) if known else None) for number, part in _by_segment(hashes, segments)]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))], names=["segment", "bigrams", "counts"])
-
-
-class _Counts:
-    """Bigram counts of a segment, added up as they arrive, so that no more than its distinct bigrams are held for long."""
+            types = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=_names(BIGRAMS))
 
-    def __init__(self):
-        self.bigrams, self.counts, self.parts, self.waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
 
-    def add(self, bigrams: np.ndarray, counts: np.ndarray) -> None:
-        self.parts.append((bigrams, counts))
-        self.waiting += len(bigrams)
-        if self.waiting > 500_000 + len(self.bigrams):
-            self.settle()
+def _level_rows(segment: int, trained: bool, rows: list[tuple], levels: np.ndarray) -> pa.RecordBatch:
+    """The levels of the bigrams in ``rows``, one row for each slice."""
+    ends = np.cumsum([len(data) // 5 for _, data, _ in rows])[:-1]
+    packed = pa.array([pack_numbers(x) for x in np.split(levels, ends)], pa.binary())
+    columns = [pa.array([number for number, _, _ in rows]), pa.array([segment] * len(rows)), pa.array([trained] * len(rows)), packed]
+    return pa.RecordBatch.from_arrays(columns, names=_names(LEVELS))
 
-    def settle(self) -> None:
-        bigrams, counts = (np.concatenate(x) for x in zip((self.bigrams, self.counts), *self.parts))
-        self.bigrams, place = np.unique(bigrams, return_inverse=True)
-        self.counts, self.parts, self.waiting = np.bincount(place, counts).astype(np.int64), [], 0
 
+def _answers(batches):
+    """The levels of all bigrams that slices have in a segment, from the segment's filter.
 
-def _filters(batches):
-    """The filter of each segment; a task gets one segment, or few."""
-    found: dict[int, _Counts] = {}
-    for batch in batches:
-        for number, bigrams, counts in zip(*(batch.column(c) for c in ("segment", "bigrams", "counts"))):
-            found.setdefault(number.as_py(), _Counts()).add(_unpacked(bigrams.as_py()), unpack_numbers(counts.as_py(), np.uint32))
-    for number, counted in found.items():
-        counted.settle()
-        data = count_filter.build(counted.bigrams, count_filter.level_of(counted.counts))
-        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([data], pa.binary())], names=["segment", "filter"])
-
-
-def _asked(batches, segments: int):
-    """The distinct bigrams of a slice, a row for each segment that can have them."""
-    for _, piece in _rows(batches):
-        distinct = np.unique(piece.bigrams()[0])
-        rows = [(number, piece.number, _packed(distinct[part])) for number, part in _by_segment(distinct, segments)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], names=["segment", "slice", "data"])
+    Rows come sorted by segment, those of training texts first. These are held
+    until the filter is built from them, which the segment's number of training
+    tokens bounds; all others are answered as they arrive. Bigrams of several
+    slices are probed together, each once.
+    """
+    number, waiting, held = None, [], b""
 
+    def build() -> pa.RecordBatch:
+        nonlocal waiting, held
+        bigrams, place = np.unique(_unpacked(b"".join(data for _, data, _ in waiting)), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([unpack_numbers(found, np.uint32) for _, _, found in waiting])).astype(np.int64)
+        held = count_filter.build(bigrams, count_filter.level_of(counts))
+        rows, waiting = waiting, []
+        return _level_rows(number, True, rows, count_filter.probe(held, bigrams)[place])
 
-def _answered(batches):
-    """Rows come sorted by segment, its filter before what is asked of it; only the filter is held."""
-    current = b""
     for batch in batches:
-        answers = []
-        for number, data in zip(batch.column("slice").to_pylist(), batch.column("data")):
-            if number is None:
-                current = data.as_py()
+        segments, trained = batch.column("segment").to_numpy(), batch.column("counts").is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.concatenate([[True], (np.diff(segments) != 0) | (trained[1:] != trained[:-1]), [True]])).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            rows = list(zip(*(batch.column(c).slice(a, b - a).to_pylist() for c in ("slice", "bigrams", "counts"))))
+            if waiting and (segments[a] != number or not trained[a]):
+                yield build()
+            if segments[a] != number:
+                number, held = int(segments[a]), b""
+            if trained[a]:
+                waiting += rows
             else:
-                answers.append(pack_numbers(count_filter.probe(current, _unpacked(data.as_py()))))
-        asked = batch.filter(batch.column("slice").is_valid())
-        yield pa.RecordBatch.from_arrays([asked.column("slice"), asked.column("segment"), pa.array(answers, pa.binary())], names=["slice", "segment", "levels"])
+                bigrams, place = np.unique(_unpacked(b"".join(data for _, data, _ in rows)), return_inverse=True)
+                yield _level_rows(number, False, rows, count_filter.probe(held, bigrams)[place])
+    if waiting:
+        yield build()
 
 
-def _levels(distinct: np.ndarray, answers: list[dict] | None, filters: dict[int, bytes], segments: int) -> np.ndarray:
-    """Levels of a slice's distinct bigrams: as answered by the segments, else by probing the filters that this worker has."""
-    if answers:
-        return np.concatenate([unpack_numbers(a["levels"], np.uint8) for a in sorted(answers, key=lambda a: a["segment"])])
-    probed = [count_filter.probe(filters.get(number, b""), _unpacked(_packed(distinct[part]))) for number, part in _by_segment(distinct, segments)]
-    return np.concatenate([np.zeros(0, np.uint8), *probed])
+def _levels(counts: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """Levels of a slice's distinct bigrams, as answered by the segments."""
+    levels = np.zeros(len(counts), np.uint8)
+    for trained in (True, False):
+        found = [unpack_numbers(a["levels"], np.uint8) for a in sorted(answers, key=lambda a: a["segment"]) if a["trained"] == trained]
+        levels[(counts > 0) == trained] = np.concatenate([np.zeros(0, np.uint8), *found])
+    return levels
 
 
-def _scores(batches, sent, segments: int, tokens: int, texts: int, distinct: int):
+def _scores(batches, segments: int, tokens: int, texts: int, distinct: int):
     for row, piece in _rows(batches):
         order, bounds = _dealt(piece.hashes, segments)
         totals = np.zeros(len(piece.hashes), np.int64)
         for answer in row["word_counts"] or []:
             a, b = bounds[answer["segment"] : answer["segment"] + 2]
             totals[order[a:b]] = unpack_numbers(answer["totals"], np.int64)
-        hashes, ends, owner = piece.bigrams()
+        _, counts, place, ends, owner = piece.counted_bigrams()
         count = np.insert(totals[piece.codes], piece.starts[1:], texts)
         before = np.concatenate([[texts], count[:-1]])
         single = (count + 1) / (tokens + distinct + 1)
-        bigrams, place = np.unique(hashes, return_inverse=True)
-        pair = count_filter.COUNTS[_levels(bigrams, row.get("answers"), sent.value if sent else {}, segments)][place]
+        pair = count_filter.COUNTS[_levels(counts, row["answers"])][place]
         smoothed = (np.minimum(pair, before) + SMOOTHING * single) / (before + SMOOTHING)
         total = lambda values: np.bincount(owner, values, len(ends))
         columns = [
@@ -292,7 +295,7 @@ def _scores(batches, sent, segments: int, tokens: int, texts: int, distinct: int
         yield pa.RecordBatch.from_arrays(columns, names=_names(SCORES))
 
 
-def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int = BROADCAST_BYTES, segment_tokens: int = SEGMENT_TOKENS) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int = 0, segment_tokens: int = SEGMENT_TOKENS) -> DataFrame:
     """Score every whole text of ``documents`` by a model of those rows for which ``held_out`` is not true.
 
     Returns per row ``doc_id, held_out, n_tokens`` (words and one end),
@@ -300,7 +303,8 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     ``base_score`` (log10 probability by single words, one added to each
     count) and ``score`` (that of the bigram model). Letters A to Z count in
     either case. A null text is treated as empty: an end alone. Null and
-    repeated ids change nothing; other columns are ignored.
+    repeated ids change nothing; other columns are ignored. ``broadcast_bytes``
+    is accepted for older callers; no filter is sent to all workers any more.
     """
     spark = documents.sparkSession
     held = F.coalesce(held_out, F.lit(False)).alias("held")
@@ -317,18 +321,8 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_bytes: int
     answers = dealt.sortWithinPartitions("segment", F.col("slice").asc_nulls_first()).mapInArrow(_word_answers, "slice bigint, segment bigint, totals binary")
     known = answers.groupBy("slice").agg(F.collect_list(F.struct("segment", "totals")).alias("word_counts"))
 
-    counted = slices.mapInArrow(functools.partial(_bigrams, segments=segments), "segment bigint, bigrams binary, counts binary")
-    filters, path = save_scratch(counted.repartitionById(segments, by_segment).mapInArrow(_filters, "segment bigint, filter binary"), "bigram-filter")
-    size = filters.agg(F.sum(F.octet_length("filter"))).first()[0] or 0
-
-    answered, sent = slices.join(known, "slice", "left"), None
-    if size <= broadcast_bytes:
-        sent = spark.sparkContext.broadcast({row.segment: bytes(row.filter) for row in filters.collect()})
-        remove_scratch(spark, path)
-    else:
-        asked = slices.mapInArrow(functools.partial(_asked, segments=segments), "segment bigint, slice bigint, data binary")
-        held_filters = filters.select("segment", F.lit(None).cast("bigint").alias("slice"), F.col("filter").alias("data"))
-        dealt = held_filters.unionByName(asked).repartitionById(segments, by_segment).sortWithinPartitions("segment", F.col("slice").asc_nulls_first())
-        levels = dealt.mapInArrow(_answered, "slice bigint, segment bigint, levels binary")
-        answered = answered.join(levels.groupBy("slice").agg(F.collect_list(F.struct("segment", "levels")).alias("answers")), "slice", "left")
-    return answered.mapInArrow(functools.partial(_scores, sent=sent, segments=segments, tokens=tokens, texts=training, distinct=distinct), SCORES)
+    bigrams = slices.mapInArrow(functools.partial(_bigrams, segments=segments), BIGRAMS).repartitionById(segments, by_segment)
+    levels = bigrams.sortWithinPartitions("segment", F.col("counts").isNull()).mapInArrow(_answers, LEVELS)
+    answers = levels.groupBy("slice").agg(F.collect_list(F.struct("segment", "trained", "levels")).alias("answers"))
+    answered = slices.join(answers.join(known, "slice", "left"), "slice")
+    return answered.mapInArrow(functools.partial(_scores, segments=segments, tokens=tokens, texts=training, distinct=distinct), SCORES)
