@@ -99,6 +99,22 @@ def test_campaigns_are_dealt_out_before_they_are_sorted(spark, data_dir):
     assert unsorted_scan(sessions.utm_campaign_performance(tables.events(spark, str(data_dir / "sf0.001"))))
 
 
+def test_large_partitions_are_cut_before_campaigns_are_found(spark, data_dir):
+    """However few partitions rows are dealt to, no task sorts more than the advised size."""
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        events = tables.events(spark, str(data_dir / "sf0.001")).repartition(8)
+        found = sessions.utm_campaign_performance(events)
+        found.collect()
+        assert "AQEShuffleRead skewed" in plan(found)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_clean_events_are_dealt_out_by_shard(spark, data_dir):
     """The last move of whole rows already brings each shard's rows together for writing."""
     text = plan(clean_events.clean_events(tables.events(spark, str(data_dir / "sf0.001"))))
