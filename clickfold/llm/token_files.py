@@ -96,10 +96,10 @@ class WordTokenizer:
         letters, rest = pc.struct_field(found, "letters"), pc.struct_field(found, "rest")
         letters = pc.if_else(pc.string_is_ascii(letters), pc.ascii_lower(letters), letters)
         both = pa.concat_arrays([pc.coalesce(letters, words), pc.fill_null(rest, "")]).dictionary_encode()
-        return both.dictionary.to_pylist(), both.indices.to_numpy().reshape(2, -1).T
+        return both.dictionary.to_numpy(zero_copy_only=False).tolist(), both.indices.to_numpy().reshape(2, -1).T
 
     def __call__(self, words: list[str]) -> list[bytes]:
-        found = [self.known.get(word) for word in words]
+        found = list(map(self.known.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         plain = [self.cuts and words[i].isascii() and words[i].isalpha() and words[i].islower() for i in missing]
         for encoder, chosen in ((self.letters, plain), (self.whole, [not p for p in plain])):
