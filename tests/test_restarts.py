@@ -78,6 +78,38 @@ def test_reloading_replaces_a_shard_and_its_rejected_rows(spark, tmp_path):
     assert load([event("page_view", 1)], "third") == (2, 0)
 
 
+def test_a_load_reads_the_export_once_to_check_it_and_once_for_each_table_with_rows(spark, tmp_path, monkeypatch):
+    from rows import event, frame
+
+    read_events, rows_read = ingest.read_events, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(ingest, "read_events", lambda *args: read_events(*args).mapInArrow(counted, EVENT_SCHEMA))
+
+    def load(name, rows):
+        before = rows_read.value
+        frame(spark, rows).write.parquet(str(tmp_path / name))
+        kept = ingest.daily_shard_ingest(spark, str(tmp_path / name), str(tmp_path / "t"), str(tmp_path / "q")).count()
+        return kept, spark.read.schema("reason string, table_suffix string").parquet(str(tmp_path / "q")).count(), rows_read.value - before
+
+    # Made-up rows; the second load also has rows without a name and without a shard.
+    good = [event("page_view", n, suffix=f"202610{15 + n % 3}") for n in range(8)]
+    assert load("good", good) == (8, 0, 2 * 8)
+    assert load("mixed", [*good, {**good[0], "event_name": None}, {**good[0], "table_suffix": None}]) == (8, 2, 3 * 10)
+
+
+def test_an_export_without_rows_gives_empty_tables(spark, tmp_path):
+    from rows import frame
+
+    frame(spark, []).write.parquet(str(tmp_path / "src"))
+    assert ingest.daily_shard_ingest(spark, str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "q")).count() == 0
+    assert spark.read.schema("reason string, table_suffix string").parquet(str(tmp_path / "q")).count() == 0
+
+
 def test_job_upsert_replaces_changed_jobs(spark, data_dir, tmp_path):
     from clickfold.sources.jobs import read_jobs
 
